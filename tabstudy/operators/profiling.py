@@ -6,7 +6,7 @@ turned into one row per column with ``stack``; no loop issues one job per column
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,17 +90,16 @@ def distinct_counts(df: DataFrame, cols: list[str]) -> DataFrame:
 def approx_distinct_counts(df: DataFrame, cols: list[str], rsd: float = 0.01) -> DataFrame:
     """(name, n_distinct) estimated with HyperLogLog++ sketches in one pass, NULL counted.
 
-    The sketch of a column is a fixed few kilobytes whatever the data size, and the
-    estimate depends on the set of values only, not on their order or partitioning.
+    Rows are spread to (column, value) pairs and grouped by column, so each task keeps one
+    fixed-size sketch per column (a few kilobytes, whatever the data size) and the shuffle
+    carries one partial sketch per column and partition. The estimate depends on the set
+    of values only, not on their order or partitioning.
     """
-    aggs: list[Column] = []
-    for c in cols:
-        aggs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"d_{c}"))
-        aggs.append(F.max(F.col(c).isNull().cast("int")).alias(f"z_{c}"))
-    wide = df.agg(*aggs).select(
-        *[(F.col(f"d_{c}") + F.coalesce(F.col(f"z_{c}"), F.lit(0))).alias(c) for c in cols]
+    pairs = _long_values(df, cols)
+    return pairs.groupBy("name").agg(
+        (F.approx_count_distinct(F.col("value"), rsd)
+         + F.max(F.col("value").isNull().cast("int"))).cast("bigint").alias("n_distinct")
     )
-    return _stack(wide, cols, "BIGINT", "name", "n_distinct")
 
 
 def high_cardinality_columns(
