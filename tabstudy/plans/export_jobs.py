@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +21,11 @@ def export_records(spark: SparkSession, folder: str) -> DataFrame:
     return csv_lines.assemble_records(read_table(spark, folder, EXPORT))
 
 
-def scan_export(spark: SparkSession, folder: str, keep_file: bool = False):
+def scan_export(spark: SparkSession, folder: str):
     """(typed rows with is_short, names, types) of every export record."""
-    records = export_records(spark, folder).persist()
-    keep = ["file_name", "line_no"] if keep_file else ["file_name", "line_no"]
-    rows, names = csv_lines.parse_export(records, keep=keep)
-    rows = rows.persist()
+    records = export_records(spark, folder)
+    rows, names = csv_lines.parse_export(records, keep=["file_name", "line_no"])
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     types = csv_lines.infer_types(rows, names)
     return rows, names, types
 

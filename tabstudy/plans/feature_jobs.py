@@ -49,7 +49,7 @@ def _cast_index_input(spark, folder) -> DataFrame:
 
 
 def _index(spark, folder, invalid: str) -> DataFrame:
-    df = _cast_index_input(spark, folder).persist()
+    df = _cast_index_input(spark, folder)
     vocab = encoding.fit_vocabulary(df, INDEX_DEMO_COLUMNS)
     out = encoding.apply_vocabulary(df, vocab, INDEX_DEMO_COLUMNS, invalid=invalid)
     return out.select(*KEYS, *[f"{c}_index" for c in INDEX_DEMO_COLUMNS])
@@ -225,8 +225,8 @@ def clan_feature_slot_probe(spark: SparkSession, folder: str) -> DataFrame:
 
     A column too wide for tree bins shows up as a slot with many distinct values.
     """
-    df = complete_cleaned(spark, folder).persist()
-    vocab = encoding.fit_vocabulary(df, INDEXED_COLUMNS).persist()
+    df = complete_cleaned(spark, folder)
+    vocab = encoding.fit_vocabulary(df, INDEXED_COLUMNS)
     indexed = encoding.apply_vocabulary(df, vocab, INDEXED_COLUMNS, invalid="keep")
     slots = CLASSIFIER_FEATURES + [f"{c}_index" for c in INDEXED_COLUMNS]
     vec = encoding.assemble_features(indexed, slots, keep=[], name="features")

@@ -25,6 +25,7 @@ from __future__ import annotations
 import csv
 import io
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,12 +77,12 @@ def assemble_records(lines: DataFrame, file_col: str = "file_name", line_no_col:
     )
     q = q.withColumn("starts", F.col("open_before") == 0).withColumn(
         "closes", ((F.col("open_before") + F.col("odd")) % 2) == 0
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)  # read by both branches below
 
     single = q.where(F.col("starts") & F.col("closes")).select("file_name", "line_no", F.col("line").alias("text"))
 
     # 2. first line of the record each continuation line belongs to
-    multi = q.where(~(F.col("starts") & F.col("closes"))).persist()
+    multi = q.where(~(F.col("starts") & F.col("closes")))
     last_start = multi.groupBy("file_name", "blk").agg(
         F.max(F.when(F.col("starts"), F.col("line_no"))).alias("last_start")
     )
