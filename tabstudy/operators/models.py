@@ -67,7 +67,7 @@ def estimator_for(setting: ModelSetting, label: str, features_col: str = "featur
         return RandomForestClassifier(
             labelCol=label, featuresCol=features_col, numTrees=int(setting.num_trees or 20),
             maxDepth=int(setting.max_depth or 5), maxBins=int(setting.max_bins or 32), seed=FOREST_SEED,
-            maxMemoryInMB=FOREST_AGGREGATION_MB,
+            maxMemoryInMB=FOREST_AGGREGATION_MB, cacheNodeIds=True,
         )
     if setting.family == "linear":
         return LinearRegression(

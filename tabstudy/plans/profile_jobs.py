@@ -277,3 +277,21 @@ def clan_cleaned_table(spark: SparkSession, folder: str, out_dir: str | None = N
 
 CLEANED_CLAN_TABLE_SQL = (f"WITH {CLEANED_CTE} SELECT * FROM cleaned WHERE "
                           + " AND ".join(f"{c} IS NOT NULL" for c in ["clan_tag", "scraped_at"] + DATA_COLUMNS))
+
+
+def clan_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per clan: its latest crawl observation, with exact repeats collapsed.
+
+    The crawl re-observes clans and repeats rows; a study of clans rather than of crawl
+    rows wants each clan once. The newest row per tag is a grouped maximum of
+    (scraped_at, row), which combines map-side, so a clan seen very often costs no more
+    than any other and no clan's history is gathered in one place.
+    """
+    df = snapshots(spark, folder)
+    rest = [c for c in df.columns if c not in ("clan_tag", "scraped_at")]
+    latest = df.groupBy("clan_tag").agg(F.max(F.struct("scraped_at", *rest)).alias("r"))
+    return latest.select("clan_tag", "r.scraped_at", *[F.col(f"r.{c}") for c in rest]).select(*df.columns)
+
+
+LATEST_SNAPSHOT_SQL = ("SELECT * FROM clan_snapshots "
+                       "QUALIFY row_number() OVER (PARTITION BY clan_tag ORDER BY scraped_at DESC) = 1")

@@ -30,6 +30,7 @@ CASES = [
     (pr.clan_high_cardinality_columns, pr.HIGH_CARDINALITY_COLUMNS_SQL),
     (pr.clan_group_means, pr.GROUP_MEANS_SQL),
     (pr.clan_preview_rows, pr.PREVIEW_ROWS_SQL),
+    (pr.clan_latest_snapshot, pr.LATEST_SNAPSHOT_SQL),
     (fe.clan_train_test_split, fe.TRAIN_TEST_SPLIT_SQL),
     (fe.clan_kfold_assign, fe.KFOLD_ASSIGN_SQL),
     (fe.clan_index_skip, fe.INDEX_SKIP_SQL),
