@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from tabstudy.functions.rounding import percent_one_decimal
 
 
-def _stack(df: DataFrame, names: list[str], value_type: str, name_col: str, value_col: str) -> DataFrame:
+def stack_columns(df: DataFrame, names: list[str], value_type: str, name_col: str, value_col: str) -> DataFrame:
     """One-row frame with a column per name -> one row per name."""
     pairs = ", ".join(f"'{n}', CAST(`{n}` AS {value_type})" for n in names)
     return df.selectExpr(f"stack({len(names)}, {pairs}) AS ({name_col}, {value_col})")
@@ -26,7 +26,7 @@ def row_count(df: DataFrame) -> DataFrame:
 def column_means(df: DataFrame, cols: list[str]) -> DataFrame:
     """(name, mean) per column: average of non-NULL values, NULL when there are none."""
     wide = df.agg(*[F.avg(F.col(c)).alias(c) for c in cols])
-    return _stack(wide, cols, "DOUBLE", "name", "mean")
+    return stack_columns(wide, cols, "DOUBLE", "name", "mean")
 
 
 def value_counts(df: DataFrame, col: str) -> DataFrame:
@@ -42,7 +42,7 @@ def null_counts(df: DataFrame, only_nonzero: bool = True) -> DataFrame:
     """(name, nulls) per column; NaN and empty text are values, not NULLs."""
     cols = df.columns
     wide = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-    out = _stack(wide, cols, "BIGINT", "name", "nulls")
+    out = stack_columns(wide, cols, "BIGINT", "name", "nulls")
     return out.where(F.col("nulls") > 0) if only_nonzero else out
 
 

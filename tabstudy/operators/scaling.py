@@ -32,25 +32,34 @@ def fit_scaler(df: DataFrame, features: list[str]) -> ScalerStats:
     return ScalerStats(features, [row[f"m_{c}"] for c in features], [row[f"s_{c}"] for c in features])
 
 
-def scaled_value(c: str, mean: float | None, std: float | None) -> Column:
-    """(x - mean) / std; 0 when the deviation is 0 or undefined (one row)."""
+def scaled_value(c: str, mean: float | None, std: float | None, with_mean: bool = True,
+                 with_std: bool = True) -> Column:
+    """(x - mean) / std; 0 when the deviation is 0 or undefined (one row).
+
+    ``with_mean=False`` skips centring and ``with_std=False`` skips the division.
+    """
     x = F.col(c).cast("double")
-    if mean is None:
-        return F.lit(None).cast("double")
+    if with_mean:
+        if mean is None:
+            return F.lit(None).cast("double")
+        x = x - F.lit(mean)
+    if not with_std:
+        return x
     if std is None or std == 0.0:
         return F.when(x.isNotNull(), F.lit(0.0))
-    return (x - F.lit(mean)) / F.lit(std)
+    return x / F.lit(std)
 
 
-def scaled_array(stats: ScalerStats, name: str = "scaled") -> Column:
-    return F.array(*[scaled_value(c, m, s) for c, m, s in zip(stats.features, stats.means, stats.stds)]).alias(name)
+def scaled_array(stats: ScalerStats, name: str = "scaled", with_mean: bool = True, with_std: bool = True) -> Column:
+    return F.array(*[scaled_value(c, m, s, with_mean, with_std)
+                     for c, m, s in zip(stats.features, stats.means, stats.stds)]).alias(name)
 
 
 def standard_scale(df: DataFrame, features: list[str], keep: list[str], name: str = "scaled",
-                   stats: ScalerStats | None = None) -> DataFrame:
+                   stats: ScalerStats | None = None, with_mean: bool = True, with_std: bool = True) -> DataFrame:
     """(keep..., scaled array) with statistics fitted on ``df`` unless given."""
     stats = stats or fit_scaler(df, features)
-    return df.select(*keep, scaled_array(stats, name))
+    return df.select(*keep, scaled_array(stats, name, with_mean, with_std))
 
 
 def scaler_statistics(df: DataFrame, features: list[str]) -> DataFrame:

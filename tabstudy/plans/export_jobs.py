@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tabstudy.operators import profiling
 from tabstudy.sources import csv_lines
 from tabstudy.sources.tables import read_table
-from tabstudy.storage import job_folder
+from tabstudy.storage import job_folder, read_latest, write_version
 
 log = logging.getLogger(__name__)
 EXPORT = "clan_export_lines"
@@ -52,19 +52,19 @@ def export_location_missing_report(spark: SparkSession, folder: str) -> DataFram
 def export_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Typed clan table of the export's complete records; short records quarantined.
 
-    Accepted rows go to ``<out>/accepted`` and short ones (file, first line, raw text) to
-    ``<out>/quarantine``. Both are overwritten as a whole, so a rerun after a stop leaves
-    exactly one copy of each record.
+    Accepted rows go to the table ``<out>/accepted`` and short ones (file, first line,
+    raw text) to ``<out>/quarantine``, each as a new committed version; readers take the
+    newest, so a rerun after a stop leaves exactly one current copy of each record.
     """
     out_dir = out_dir or job_folder(spark, "export_ingest", folder)
     rows, names, types = scan_export(spark, folder)
     accepted = csv_lines.apply_types(rows.where(~F.col("is_short")), types, keep=["file_name"])
     quarantine = rows.where(F.col("is_short")).select("file_name", "line_no", F.col("text").alias("record"))
-    accepted.write.mode("overwrite").parquet(f"{out_dir}/accepted")
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    q = spark.read.parquet(f"{out_dir}/quarantine").count()
+    write_version(accepted, f"{out_dir}/accepted")
+    write_version(quarantine, f"{out_dir}/quarantine")
+    q = read_latest(spark, f"{out_dir}/quarantine").count()
     log.info("export ingest: %d short records quarantined under %s/quarantine", q, out_dir)
-    return spark.read.parquet(f"{out_dir}/accepted")
+    return read_latest(spark, f"{out_dir}/accepted")
 
 
 def export_line_mode_scan(spark: SparkSession, folder: str) -> DataFrame:

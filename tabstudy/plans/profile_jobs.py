@@ -259,20 +259,20 @@ PREVIEW_ROWS_SQL = "SELECT * FROM clan_snapshots ORDER BY clan_tag, scraped_at L
 def clan_cleaned_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Clean, audit remaining NULLs, drop incomplete rows and store the result as Parquet.
 
-    The table is written under the shared checkpoint folder (or ``out_dir``) and read
-    back, so later jobs start from the stored table instead of re-running the cleaning;
-    writing it whole in overwrite mode makes a rerun replace, not add to, the rows.
+    The table is written as a new committed version under the shared checkpoint folder
+    (or ``out_dir``) and read back, so later jobs start from the stored table instead of
+    re-running the cleaning, and a rerun adds a version rather than a second copy.
     """
     from tabstudy.plans.clan import CLAN_SPEC, cleaned_with_fills
-    from tabstudy.storage import job_folder
+    from tabstudy.storage import job_folder, read_latest, write_version
 
     recoded, fills = cleaned_with_fills(spark, folder)
     table = cleaning.apply_cleaning(recoded, fills)
     for name, n in cleaning.null_audit(table).items():
         log.info("column %s still has %d NULLs after cleaning", name, n)
     out_dir = out_dir or job_folder(spark, "cleaned_clan_table", folder)
-    cleaning.drop_incomplete(table, CLAN_SPEC, fills).write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    write_version(cleaning.drop_incomplete(table, CLAN_SPEC, fills), out_dir)
+    return read_latest(spark, out_dir)
 
 
 CLEANED_CLAN_TABLE_SQL = (f"WITH {CLEANED_CTE} SELECT * FROM cleaned WHERE "

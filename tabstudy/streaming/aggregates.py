@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabstudy.functions.rounding import percent_one_decimal
-from tabstudy.operators.profiling import _stack
+from tabstudy.operators.profiling import stack_columns
 from tabstudy.streaming.sinks import latest_versions, run_until_caught_up, versioned_writer
 
 
@@ -25,7 +25,7 @@ def null_counts(stream: DataFrame, sink_dir: str, checkpoint_dir: str) -> None:
 
 def null_counts_result(spark: SparkSession, sink_dir: str) -> DataFrame:
     wide = latest_versions(spark, sink_dir, [])
-    out = _stack(wide, wide.columns, "BIGINT", "name", "nulls")
+    out = stack_columns(wide, wide.columns, "BIGINT", "name", "nulls")
     return out.where(F.col("nulls") > 0)
 
 

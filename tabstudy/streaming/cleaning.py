@@ -2,8 +2,8 @@
 
 Each micro-batch adds its own sums and counts to the running totals of the previous batch
 (kept as a one-row table per batch id), derives the fills from the new totals and cleans
-its rows with them. Totals and rows of batch ``b`` are written under ``batch_id=b`` and
-read only by batch ``b + 1``, so replaying a batch after a failure reproduces it exactly.
+its rows with them. Totals and rows of batch ``b`` are committed under ``batch_id=b`` and
+read only by later batches, so replaying a batch after a failure reproduces it exactly.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabstudy.operators.cleaning import CleaningFills, CleaningSpec, apply_cleaning, recode
-from tabstudy.streaming.sinks import BATCH_COLUMN, run_until_caught_up, write_batch
+from tabstudy.streaming.sinks import BATCH_COLUMN, committed_rows, run_until_caught_up, write_batch
 
 
 def _batch_totals(recoded: DataFrame, spec: CleaningSpec) -> DataFrame:
@@ -29,10 +29,10 @@ def _batch_totals(recoded: DataFrame, spec: CleaningSpec) -> DataFrame:
 
 def _previous_totals(spark: SparkSession, stats_dir: str, batch_id: int) -> dict | None:
     try:
-        prior = spark.read.parquet(stats_dir).where(F.col(BATCH_COLUMN) < batch_id)
+        prior = committed_rows(spark, stats_dir).where(F.col(BATCH_COLUMN) < batch_id)
     except AnalysisException:  # no batch committed yet
         return None
-    row = prior.orderBy(F.desc(BATCH_COLUMN)).limit(1).collect()
+    row = prior.orderBy(F.desc(BATCH_COLUMN)).limit(1).drop(BATCH_COLUMN).collect()
     return row[0].asDict() if row else None
 
 
@@ -67,4 +67,4 @@ def clean_stream(stream: DataFrame, spec: CleaningSpec, rows_dir: str, stats_dir
 
 
 def cleaned_rows(spark: SparkSession, rows_dir: str) -> DataFrame:
-    return spark.read.parquet(rows_dir).drop(BATCH_COLUMN)
+    return committed_rows(spark, rows_dir).drop(BATCH_COLUMN)

@@ -4,8 +4,8 @@ Files are read with the ``binaryFile`` source, one row per new file; the checkpo
 records which files were taken, so each file is processed once across restarts. Inside a
 micro-batch each file is split into numbered lines and goes through the same record
 assembly and parsing as the batch reader; column types are fixed up front. Accepted rows
-and quarantined short records are written under the micro-batch's id, so a replayed
-batch replaces its own output.
+and quarantined short records are committed under the micro-batch's id, and readers take
+one committed attempt per batch, so a replayed batch is counted once.
 
 Landing layout: one folder per export file, named ``file_name=<url-encoded name>`` (the
 layout Spark's partitioned writer produces); the folder gives the record's file name.
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabstudy.sources import csv_lines
-from tabstudy.streaming.sinks import BATCH_COLUMN, run_until_caught_up, write_batch
+from tabstudy.streaming.sinks import BATCH_COLUMN, committed_rows, run_until_caught_up, write_batch
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary, file_name string"
 
@@ -60,4 +60,4 @@ def ingest_stream(stream: DataFrame, types: dict[str, str], accepted_dir: str, q
 
 
 def ingested(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).drop(BATCH_COLUMN)
+    return committed_rows(spark, out_dir).drop(BATCH_COLUMN)

@@ -1,4 +1,4 @@
-"""Exactly-once, versioned sinks for streaming aggregates and row streams."""
+"""Exactly-once sinks for streaming aggregates and row streams, written without deletes."""
 
 from __future__ import annotations
 
@@ -8,12 +8,39 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tabstudy.storage import commit_marker, new_version_id
+
 BATCH_COLUMN = "batch_id"
 
 
+ATTEMPT_COLUMN = "attempt"
+
+
 def write_batch(batch: DataFrame, batch_id: int, sink_dir: str) -> None:
-    """Write one micro-batch to ``<sink>/batch_id=<id>``, replacing an earlier attempt."""
-    batch.write.mode("overwrite").parquet(f"{sink_dir}/{BATCH_COLUMN}={batch_id}")
+    """Write one micro-batch attempt to ``<sink>/batch_id=<id>/attempt=<new id>``, then commit it.
+
+    A micro-batch replayed after a failure writes a second attempt beside the first;
+    readers take one committed attempt per batch (``committed_rows``), so nothing is
+    overwritten or removed and no row is counted twice.
+    """
+    attempt = "a" + new_version_id()
+    batch.write.mode("errorifexists").parquet(f"{sink_dir}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}")
+    commit_marker(batch.sparkSession, f"{sink_dir}/_commits/{batch_id}-{attempt}",
+                  batch_id=batch_id, attempt=attempt)
+
+
+def committed_rows(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """Rows of one committed attempt per micro-batch, with their ``batch_id``.
+
+    The choice table has one row per micro-batch, a size bounded by the stream's batch
+    count, and is broadcast.
+    """
+    commits = spark.read.parquet(f"{sink_dir}/_commits/*")
+    chosen = commits.groupBy(F.col("batch_id").cast("bigint").alias(BATCH_COLUMN)).agg(
+        F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN)
+    )
+    rows = spark.read.parquet(sink_dir).withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("bigint"))
+    return rows.join(F.broadcast(chosen), [BATCH_COLUMN, ATTEMPT_COLUMN]).drop(ATTEMPT_COLUMN)
 
 
 def versioned_writer(sink_dir: str) -> Callable[[DataFrame, int], None]:
@@ -40,7 +67,7 @@ def latest_versions(spark: SparkSession, sink_dir: str, keys: list[str]) -> Data
     A grouped max of (batch id, row) per key: partial maxima combine map-side, so no key's
     history is gathered in one place.
     """
-    versions = spark.read.parquet(sink_dir)
+    versions = committed_rows(spark, sink_dir)
     values = [c for c in versions.columns if c not in keys and c != BATCH_COLUMN]
     newest = F.max(F.struct(F.col(BATCH_COLUMN), *[F.col(c) for c in values])).alias("v")
     if keys:

@@ -62,9 +62,11 @@ def test_scan_types(spark, small_dir):
 def test_ingest_accounts_for_every_record(spark, small_dir):
     import uuid
 
+    from tabstudy.storage import read_latest
+
     folder = f"{spark.conf.get('spark.checkpoint.dir')}/ingest-test/{uuid.uuid4().hex}"
     n_accepted = export_jobs.export_ingest(spark, small_dir, out_dir=folder).count()
-    n_short = spark.read.parquet(f"{folder}/quarantine").count()
+    n_short = read_latest(spark, f"{folder}/quarantine").count()
     total = export_jobs.export_csv_scan(spark, small_dir).count()
     assert n_short > 0
     assert n_accepted + n_short == total
@@ -114,3 +116,34 @@ def test_line_mode_misreads_multiline_records(spark, small_dir):
     assert line_mode.count() > proper.count()
     assert dict(line_mode.dtypes)["clan_level"] == "string"
     assert line_mode.where(F.col("clan_tag").startswith("#")).count() <= proper.count()
+
+
+def test_export_files_read_like_line_tables(spark, tmp_path):
+    from tabstudy.sources import csv_files
+
+    # made-up export files: a quoted line break, a doubled quote, a CRLF line, a short record
+    (tmp_path / "day1").mkdir()
+    (tmp_path / "day1" / "a.csv").write_bytes(b'id,txt,n\n1,"two\nlines",2\r\n2,"say ""hi""",3\n3,cut\n')
+    (tmp_path / "b.csv").write_bytes(b'id,txt,n\n4,plain,5\n')
+    lines = csv_files.export_lines(spark, str(tmp_path))
+    assert sorted(r.file_name for r in lines.select("file_name").distinct().collect()) == ["b.csv", "day1/a.csv"]
+    rows, names = csv_lines.parse_export(csv_lines.assemble_records(lines), keep=["file_name"])
+    got = sorted((r.file_name, r.id, r.txt, r.n, r.is_short) for r in rows.collect())
+    want = []
+    for rel in ("day1/a.csv", "b.csv"):
+        text = (tmp_path / rel).read_text(newline="")
+        reader = csv.reader(io.StringIO(text, newline=""))
+        next(reader)
+        for rec in reader:
+            padded = rec + [None] * (3 - len(rec))
+            want.append((rel, *padded, len(rec) < 3))
+    assert got == sorted(want)
+
+
+def test_spark_reader_passthrough(spark, tmp_path):
+    from tabstudy.sources import csv_files
+
+    # made-up file: one record holds a quoted line break and a doubled quote
+    (tmp_path / "t.csv").write_text('id,txt,flag,n\n1,"a\nb",True,3\n2,"x ""y""",False,4\n3,z,True,5\n')
+    assert csv_files.read_csv(spark, str(tmp_path / "t.csv"), multi_line=True, escape='"').count() == 3
+    assert csv_files.read_csv(spark, str(tmp_path / "t.csv")).count() == 4
