@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabstudy.operators import cleaning, encoding, profiling, scaling, splitting
 from tabstudy.plans.clan import (
-    CLASSIFIER_FEATURES, DATA_COLUMNS, FLAG, INDEXED_COLUMNS, INTEGER_COLUMNS, KEYS, LABEL, MEASURES,
+    CLASSIFIER_FEATURES, FLAG, INDEXED_COLUMNS, INTEGER_COLUMNS, KEYS, LABEL, MEASURES,
     cleaned, complete_cleaned, snapshots,
 )
 from tabstudy.plans.sql import CLEANED_CTE, RECODED_CTE, key_hash_sql

@@ -46,7 +46,8 @@ def _odd_quotes(text: Column) -> Column:
     return ((F.length(text) - F.length(F.regexp_replace(text, '"', ""))) % 2).cast("int")
 
 
-def _prefix_before(df: DataFrame, part: list[str], order: str, value: str, fn) -> Column:
+def _prefix_before(part: list[str], order: str, value: str, fn) -> Column:
+    """``fn`` over the rows before this one in ``order`` within ``part`` (NULL for the first)."""
     w = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return fn(F.col(value)).over(w)
 
@@ -66,7 +67,7 @@ def assemble_records(lines: DataFrame, file_col: str = "file_name", line_no_col:
     # 1. parity of the quotes before each block, from block totals
     blocks = q.groupBy("file_name", "blk").agg((F.sum("odd") % 2).alias("bpar"))
     blocks = blocks.withColumn(
-        "par_before", F.coalesce(_prefix_before(blocks, ["file_name"], "blk", "bpar", F.sum), F.lit(0)) % 2
+        "par_before", F.coalesce(_prefix_before(["file_name"], "blk", "bpar", F.sum), F.lit(0)) % 2
     )
     q = q.join(blocks.select("file_name", "blk", "par_before"), ["file_name", "blk"])
     in_block = Window.partitionBy("file_name", "blk").orderBy("line_no")
@@ -87,7 +88,7 @@ def assemble_records(lines: DataFrame, file_col: str = "file_name", line_no_col:
         F.max(F.when(F.col("starts"), F.col("line_no"))).alias("last_start")
     )
     last_start = last_start.withColumn(
-        "start_before", _prefix_before(last_start, ["file_name"], "blk", "last_start", F.max)
+        "start_before", _prefix_before(["file_name"], "blk", "last_start", F.max)
     )
     multi = multi.join(last_start.select("file_name", "blk", "start_before"), ["file_name", "blk"])
     multi = multi.withColumn(

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tabstudy.operators import cleaning, metrics, profiling
+from tabstudy.operators import metrics, profiling
 from tabstudy.plans import evaluation_jobs, feature_jobs, profile_jobs
 
 
