@@ -30,7 +30,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LINE_BLOCK = 4096
+# Lines per block of the parity prefix scan: one block is the most a window holds, and a
+# file's block totals (lines / LINE_BLOCK rows) are what its per-file prefix sorts.
+LINE_BLOCK = 32768
 HEADER_BROADCAST_FILES = 100_000
 CORRUPT = "_corrupt_record"
 

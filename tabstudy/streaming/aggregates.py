@@ -1,6 +1,10 @@
 """Running aggregates over arriving rows: NULL counts, value counts, missing share,
 confusion counts and RMSE. The final result after the last row equals the batch job's,
 whatever the arrival order or micro-batch boundaries, because each is a sum of counts.
+
+They are all-time totals per key, not time windows, so no watermark is set: a row that
+arrives days late still counts, and the state holds one row per key (a clan type, a run
+and setting, or a single total), which does not grow with the rows.
 """
 
 from __future__ import annotations

@@ -50,13 +50,18 @@ def versioned_writer(sink_dir: str) -> Callable[[DataFrame, int], None]:
 
 
 def run_until_caught_up(stream: DataFrame, checkpoint_dir: str, writer: Callable[[DataFrame, int], None],
-                        output_mode: str = "update") -> StreamingQuery:
+                        output_mode: str = "update", every: str | None = None) -> StreamingQuery:
     """Process everything available now, in as many micro-batches as the source allows, then stop.
 
-    Restarting with the same checkpoint resumes after the last committed micro-batch.
+    With ``every`` (for example ``'1 minute'``) the query keeps running on that interval
+    and is returned without waiting. Restarting with the same checkpoint resumes after the
+    last committed micro-batch.
     """
-    query = (stream.writeStream.outputMode(output_mode).foreachBatch(writer)
-             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    writer_stream = (stream.writeStream.outputMode(output_mode).foreachBatch(writer)
+                     .option("checkpointLocation", checkpoint_dir))
+    if every is not None:
+        return writer_stream.trigger(processingTime=every).start()
+    query = writer_stream.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
 
