@@ -89,12 +89,18 @@ def build_pipeline(setting: ModelSetting, features: list[str], label: str) -> Pi
 
 
 def fit(setting: ModelSetting, train: DataFrame, features: list[str], label: str) -> PipelineModel:
-    """Fit on persisted training rows; the cache is released once the model exists."""
-    data = train.persist(StorageLevel.MEMORY_AND_DISK)
+    """Fit on persisted training rows.
+
+    Rows the caller already cached stay cached; otherwise they are cached for the fit and
+    released once the model exists.
+    """
+    owned = train.storageLevel == StorageLevel.NONE
+    data = train.persist(StorageLevel.MEMORY_AND_DISK) if owned else train
     try:
         return build_pipeline(setting, features, label).fit(data)
     finally:
-        data.unpersist()
+        if owned:
+            data.unpersist()
 
 
 def score_classifier(model: PipelineModel, rows: DataFrame, keep: list[str], label: str) -> DataFrame:

@@ -104,3 +104,16 @@ def test_cv_logistic_reports_one_choice(spark, tiny_dir):
     scored = model_jobs.clan_cv_logistic_regression(spark, tiny_dir)
     assert scored.select("chosen_setting_id").distinct().count() == 1
     assert scored.where((F.col("prediction") == 1.0) != (F.col("probability_open") > 0.5)).count() == 0
+
+
+def test_fit_keeps_the_callers_cache(spark, tiny_dir):
+    from pyspark import StorageLevel
+
+    train, _ = model_jobs.split_cleaned(spark, tiny_dir)
+    cached = train.persist(StorageLevel.MEMORY_AND_DISK)
+    models.fit(models.LOGISTIC_L2, cached, CLASSIFIER_FEATURES, LABEL)
+    assert cached.storageLevel != StorageLevel.NONE
+    cached.unpersist()
+    fresh, _ = model_jobs.split_cleaned(spark, tiny_dir)
+    models.fit(models.LOGISTIC_L2, fresh, CLASSIFIER_FEATURES, LABEL)
+    assert fresh.storageLevel == StorageLevel.NONE
