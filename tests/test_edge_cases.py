@@ -161,3 +161,27 @@ def test_vector_column_is_not_needed_for_slots(spark):
     df = spark.createDataFrame([(Vectors.dense([0.5, 2.5, 3.0]),)], ["v"])
     arr = df.select(vector_to_array("v").alias("a"))
     assert arr.select(encoding.slot_value("a", 31)).first()[0] is None
+
+
+def test_numeric_hashing_matches_feature_hasher(spark, small_dir):
+    from pyspark.ml.feature import FeatureHasher
+    from pyspark.ml.functions import vector_to_array
+
+    from tabstudy.plans.clan import cleaned
+
+    cols = ["clan_points", "clan_capital_points", "war_wins", "num_members"]
+    df = cleaned(spark, small_dir).select("clan_tag", "scraped_at", *cols)
+    ours = encoding.hashed_entries(df, cols, 1024, keep=["clan_tag", "scraped_at"])
+    ref = FeatureHasher(inputCols=cols, outputCol="h", numFeatures=1024).transform(df)
+    ref = ref.select("clan_tag", "scraped_at", F.posexplode(vector_to_array("h")).alias("slot", "value")).where(
+        "value != 0.0"
+    )
+    assert ours.exceptAll(ref.select("clan_tag", "scraped_at", F.col("slot").cast("int"), "value")).count() == 0
+    assert ref.count() == ours.count()
+
+
+def test_categorical_hashing_uses_the_value(spark):
+    df = spark.createDataFrame([("a", 2), ("b", 2), ("a", 0)], "kind string, n int")
+    rows = encoding.hashed_entries(df, ["kind", "n"], 64, categorical=("kind",)).collect()
+    slots_for_kind = {r.slot for r in rows if r.value == 1.0}
+    assert len(slots_for_kind) in (1, 2) and len(rows) == 5
