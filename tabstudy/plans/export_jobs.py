@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabstudy.operators import profiling
 from tabstudy.sources import csv_lines
 from tabstudy.sources.tables import read_table
-from tabstudy.storage import job_folder, read_latest, write_version
+from tabstudy.storage import checkpointed, job_folder, read_latest, write_version
 
 log = logging.getLogger(__name__)
 EXPORT = "clan_export_lines"
@@ -25,7 +24,7 @@ def scan_export(spark: SparkSession, folder: str):
     """(typed rows with is_short, names, types) of every export record."""
     records = export_records(spark, folder)
     rows, names = csv_lines.parse_export(records, keep=["file_name", "line_no"])
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = checkpointed(rows)
     types = csv_lines.infer_types(rows, names)
     return rows, names, types
 

@@ -25,11 +25,12 @@ from __future__ import annotations
 import csv
 import io
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabstudy.storage import checkpointed
+
 # Lines per block of the parity prefix scan: one block is the most a window holds, and a
 # file's block totals (lines / LINE_BLOCK rows) are what its per-file prefix sorts.
 LINE_BLOCK = 32768
@@ -78,9 +79,9 @@ def assemble_records(lines: DataFrame, file_col: str = "file_name", line_no_col:
         ((F.col("par_before") + F.coalesce(F.sum("odd").over(in_block.rowsBetween(Window.unboundedPreceding, -1)),
                                            F.lit(0))) % 2).cast("int"),
     )
-    q = q.withColumn("starts", F.col("open_before") == 0).withColumn(
+    q = checkpointed(q.withColumn("starts", F.col("open_before") == 0).withColumn(
         "closes", ((F.col("open_before") + F.col("odd")) % 2) == 0
-    ).persist(StorageLevel.MEMORY_AND_DISK)  # read by both branches below
+    ))  # read by both branches below
 
     single = q.where(F.col("starts") & F.col("closes")).select("file_name", "line_no", F.col("line").alias("text"))
 

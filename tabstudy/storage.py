@@ -10,6 +10,7 @@ import hashlib
 import time
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,3 +69,21 @@ def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
     if versions is None or versions["v"] is None:
         raise FileNotFoundError(f"no committed version under {table_dir}")
     return spark.read.parquet(f"{table_dir}/version={versions['v']}")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, with its lineage cut.
+
+    Unlike a long-lived cache it holds no executor memory once written, and a lost
+    executor costs a re-read of the files instead of a re-run of the plan. The rows are
+    cached only while the checkpoint is written, so the plan runs once.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(shared_root(spark))
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
