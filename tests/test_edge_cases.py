@@ -185,3 +185,35 @@ def test_categorical_hashing_uses_the_value(spark):
     rows = encoding.hashed_entries(df, ["kind", "n"], 64, categorical=("kind",)).collect()
     slots_for_kind = {r.slot for r in rows if r.value == 1.0}
     assert len(slots_for_kind) in (1, 2) and len(rows) == 5
+
+
+def _int_rule(text):
+    """The cast rule in plain Python: trim blanks, sign, digits, optional point and digits."""
+    import re
+
+    if text is None:
+        return None
+    t = re.sub(r"^\s+|\s+$", "", text)
+    m = re.fullmatch(r"([+-]?)([0-9]*)(\.?)([0-9]*)", t)
+    if not m or not (m.group(2) or m.group(4)) or (m.group(3) == "" and m.group(4)):
+        return None
+    value = int(m.group(1) + (m.group(2) or "0"))
+    return value if -(2**31) <= value <= 2**31 - 1 else None
+
+
+def test_text_cast_matches_the_rule_on_random_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    samples: list[str] = []
+
+    @settings(max_examples=400, derandomize=True)
+    @given(st.text(alphabet=list("0123456789+-. e\tx"), max_size=14))
+    def collect(s):
+        samples.append(s)
+
+    collect()
+    samples += ["2147483647", "2147483648", "-2147483648", "-2147483649", "0000000000012", "+.9", "-.", "."]
+    df = spark.createDataFrame([(s,) for s in samples], "x string")
+    got = [r.x for r in cleaning.cast_integers(df, ["x"]).collect()]
+    assert got == [_int_rule(s) for s in samples]
