@@ -20,9 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FOREST_SEED = 202310
-# Memory for one pass of tree-node histograms. With up to 10,000 bins per feature the
-# histograms, not the rows, dominate a forest fit; a larger budget means fewer passes.
-FOREST_AGGREGATION_MB = 1024
 
 
 @dataclass(frozen=True)
@@ -67,7 +64,7 @@ def estimator_for(setting: ModelSetting, label: str, features_col: str = "featur
         return RandomForestClassifier(
             labelCol=label, featuresCol=features_col, numTrees=int(setting.num_trees or 20),
             maxDepth=int(setting.max_depth or 5), maxBins=int(setting.max_bins or 32), seed=FOREST_SEED,
-            maxMemoryInMB=FOREST_AGGREGATION_MB, cacheNodeIds=True,
+            cacheNodeIds=True,
         )
     if setting.family == "linear":
         return LinearRegression(
