@@ -59,3 +59,14 @@ def test_running_clean_keeps_every_row(spark, small_dir):
     rows = stream_cleaning.cleaned_rows(spark, f"{base}/rows")
     assert rows.count() == df.count()
     assert cleaning.null_audit(rows) == {}
+
+
+def test_versions_never_mix_and_uncommitted_writes_are_ignored(spark):
+    from tabstudy.storage import read_latest, write_version
+
+    base = f"{spark.conf.get('spark.checkpoint.dir')}/version-test/{uuid.uuid4().hex}"
+    write_version(spark.range(3), base)
+    write_version(spark.range(5), base)
+    # a write that stopped before its commit marker, as after a crash
+    spark.range(100).write.parquet(f"{base}/version=99999999999999999999zzzzzzzz")
+    assert read_latest(spark, base).count() == 5
