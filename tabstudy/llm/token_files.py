@@ -10,7 +10,11 @@ Spark commits them whole, on any storage, however often a task is retried.
 from __future__ import annotations
 
 import re
+import sys
+from array import array
 from collections.abc import Iterator
+from itertools import chain, filterfalse
+from types import ModuleType
 
 import numpy as np
 import pandas as pd
@@ -19,13 +23,20 @@ from pyspark.sql import functions as F
 
 # Ids per block, unless one document has more.
 BLOCK_IDS = 1 << 20
-# Different words whose ids a task remembers.
-WORD_CACHE = 600_000
+# Different words whose ids a Python worker remembers from task to task (about 150 MB).
+WORD_CACHE = 800_000
+# Characters that are split into words at once.
+SPLIT_CHARS = 1 << 20
 
 BLOCKS = ("part int, block int, before long, n_ids long, docs binary, sizes binary, ranking binary, "
           "control binary, data binary")
 
 
+def _worker_state() -> dict:
+    """A dictionary that lives as long as the Python worker, which Spark reuses for many tasks."""
+    return vars(sys.modules.setdefault("tabstudy_worker_state", ModuleType("tabstudy_worker_state")))
+
+
 class TokenEncoder:
     """Encodes texts with a tokenizer file, remembering words it has seen.
 
@@ -37,31 +48,41 @@ class TokenEncoder:
     def __init__(self, path: str, kind: str = "<u4", by_word: bool = True) -> None:
         from tokenizers import Tokenizer
 
-        self.kind = kind
-        self.tokenizer = Tokenizer.from_file(path)
+        self.kind = {"<u2": "H", "<u4": "I"}[kind]
         self.by_word = by_word
-        self.known: dict[str, bytes] = {}
+        state = _worker_state()
+        if (path, kind) not in state:
+            state[path, kind] = Tokenizer.from_file(path), {"": b""}
+        self.tokenizer, self.known = state[path, kind]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, self.kind).tobytes() for e in found]
+        return [array(self.kind, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
+    def __call__(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as bytes of integers of the given kind."""
-        if not self.by_word:
-            return self._encode(texts)
-        if len(self.known) > WORD_CACHE:
-            self.known.clear()
+        while texts:
+            sizes = np.cumsum([len(t) for t in texts])
+            cut = max(1, int(np.searchsorted(sizes, SPLIT_CHARS)))
+            yield from (self._encode_words if self.by_word else self._encode)(texts[:cut])
+            texts = texts[cut:]
+
+    def _encode_words(self, texts: list[str]) -> list[bytes]:
         known = self.known
+        if len(known) > WORD_CACHE:
+            known.clear()
+            known[""] = b""
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = set().union(*split) - known.keys()
+        new = list(filterfalse(known.__contains__, set().union(*split)))
         # An unseen word is most often a seen one with other signs or capitals around it.
-        parts = {w: _letters_first(w) for w in new}
-        unseen = list({p for pair in parts.values() for p in pair} - known.keys())
+        parts = [_letters_first(w) for w in new]
+        unseen = list(set(filterfalse(known.__contains__, chain.from_iterable(parts))))
         known.update(zip(unseen, self._encode(unseen)))
-        for word, (head, tail) in parts.items():
-            known[word] = known[head] + known[tail]
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        joined = {w: known[head] + known[tail] for w, (head, tail) in zip(new, parts) if w not in known}
+        known.update(joined)
+        found = [b"".join(map(known.__getitem__, words)) for words in split]
+        for word in joined:  # cheap to join again, so only the parts take up memory
+            del known[word]
+        return found
 
 
 def _letters_first(word: str, cut=re.compile(r"[^\W\d_]+(?=[!-@\[-`{-~])")) -> tuple[str, str]:
