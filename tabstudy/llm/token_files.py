@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 # Ids per block, unless one document has more.
 BLOCK_IDS = 1 << 20
-# Different words whose ids a Python worker remembers from task to task (about 150 MB).
-WORD_CACHE = 800_000
+# Different words whose ids a Python worker remembers from task to task (about 200 MB).
+WORD_CACHE = 1_200_000
 # Characters that are split into words at once.
-SPLIT_CHARS = 1 << 20
+SPLIT_CHARS = 1 << 22
 
 BLOCKS = ("part int, block int, before long, n_ids long, docs binary, sizes binary, ranking binary, "
           "control binary, data binary")
