@@ -148,7 +148,7 @@ def link_fingerprints(prints: DataFrame, radius: int = 2) -> DataFrame:
     large = checkpointed(sizes.where(F.col("n") > TREE_ROWS).select("deal", "key"))
     small = first.join(large, ["deal", "key"], "left_anti")
     again = dealt(first.join(large, ["deal", "key"], "left_semi").select("print").distinct(), fine)
-    gathered = small.union(again.withColumn("deal", F.col("deal") + len(coarse))).groupBy("deal", "key").agg(
+    gathered = small.unionByName(again.withColumn("deal", F.col("deal") + len(coarse))).groupBy("deal", "key").agg(
         F.collect_list("print").alias("members"))
     return gathered.where(F.size("members") > 1).select("members").mapInPandas(
         lambda deals: _links_within(deals, radius), "a long, b long")
