@@ -44,7 +44,7 @@ def export_schema_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_location_missing_report(spark: SparkSession, folder: str) -> DataFrame:
     """Missing and present clan_location among all export records, with percentages."""
-    rows, names, types = scan_export(spark, folder)
+    rows, _ = csv_lines.parse_export(export_records(spark, folder))
     return profiling.missing_share(rows, "clan_location")
 
 

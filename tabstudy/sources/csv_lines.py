@@ -4,12 +4,12 @@ A loader often lands an export as lines. Rebuilding the files and reading them w
 ``multiLine`` would make every file one unsplittable task. Here records are rebuilt in
 parallel instead:
 
-1. A line's quote count is odd or even. A record continues onto the next line exactly when
-   the quotes seen so far in the file are odd (inside a quoted field).
-2. That running parity is a prefix sum over line numbers, computed in fixed-size blocks:
-   block totals, a prefix over the (few) blocks of a file, then a prefix inside each block.
-   No window ever holds more than one block of lines, so a file holding a third of all rows
-   is still spread over many tasks.
+1. A quote opens a field only at the field's start, so whether a line ends inside a quoted
+   field depends on whether it begins in one. Both cases are worked out for every line.
+2. Most lines end the same way in both cases. The state before a line follows from the last
+   such line and the number of state-swapping lines after it. This is computed inside
+   fixed-size blocks, then over the (few) blocks of a file. No window ever holds more than
+   one block of lines, so a file holding a third of all rows is still spread over many tasks.
 3. A line that opens and closes its record is a record by itself; only the lines of
    multi-line records are grouped, by (file, first line).
 4. Fields are split by Spark's CSV parser (``from_csv``): doubled quotes, quoted commas and
@@ -31,22 +31,44 @@ from pyspark.sql import types as T
 
 from tabstudy.storage import checkpointed
 
-# Lines per block of the parity prefix scan: one block is the most a window holds, and a
-# file's block totals (lines / LINE_BLOCK rows) are what its per-file prefix sorts.
+# Lines per block of the state scan: one block is the most a window holds, and a
+# file's blocks (lines / LINE_BLOCK rows) are what its per-file prefix sorts.
 LINE_BLOCK = 32768
-HEADER_BROADCAST_FILES = 100_000
 CORRUPT = "_corrupt_record"
 
 INT_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# A quoted field: an opening quote, then text and doubled quotes, then the closing quote.
-QUOTED_FIELD = r'"[^"]*(""[^"]*)*"'
+# The quoted part of a field, from the field's start. A doubled quote reads as the end of one
+# piece and the start of the next; the possessive repetition takes any number without recursion.
+QUOTED_PART = r'(^|,)(?:"[^"]*")++'
 
 CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
 
-def _odd_quotes(text: Column) -> Column:
-    return ((F.length(text) - F.length(F.regexp_replace(text, '"', ""))) % 2).cast("int")
+def _ends_open(text: Column) -> Column:
+    """1 if a text that begins at a field's start ends inside a quoted field, else 0."""
+    return F.regexp_replace(text, QUOTED_PART + '(?!")', "$1").rlike('(^|,)"').cast("int")
+
+
+def _with_states(df: DataFrame, part: list[str], order: str) -> DataFrame:
+    """Add ``if_out`` and ``if_in``: whether a row begins inside a quoted field (1) or not (0),
+    if its part begins outside one or inside one.
+
+    ``from_out`` and ``from_in`` hold how each row ends after beginning outside and inside.
+    """
+    upto = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    counted = df.withColumn("swaps", F.sum((F.col("from_out") > F.col("from_in")).cast("int")).over(upto))
+    settled = F.when(F.col("from_out") == F.col("from_in"), F.struct("from_out", "swaps"))
+    counted = counted.withColumn("settled", settled).withColumns({
+        "last": F.last("settled", ignorenulls=True).over(before),
+        "so_far": F.coalesce(F.max("swaps").over(before), F.lit(0)),
+    })
+    known = F.col("last.from_out") + F.col("so_far") - F.col("last.swaps")
+    return counted.withColumns({
+        "if_out": (F.coalesce(known, F.col("so_far")) % 2).cast("int"),
+        "if_in": (F.coalesce(known, F.col("so_far") + 1) % 2).cast("int"),
+    }).drop("swaps", "settled", "last", "so_far")
 
 
 def _prefix_before(part: list[str], order: str, value: str, fn) -> Column:
@@ -65,22 +87,24 @@ def assemble_records(lines: DataFrame, file_col: str = "file_name", line_no_col:
     q = lines.select(
         F.col(file_col).alias("file_name"), F.col(line_no_col).cast("bigint").alias("line_no"),
         F.col(text_col).alias("line"),
-    ).withColumn("odd", _odd_quotes(F.col("line"))).withColumn("blk", F.floor(F.col("line_no") / block))
-
-    # 1. parity of the quotes before each block, from block totals
-    blocks = q.groupBy("file_name", "blk").agg((F.sum("odd") % 2).alias("bpar"))
-    blocks = blocks.withColumn(
-        "par_before", F.coalesce(_prefix_before(["file_name"], "blk", "bpar", F.sum), F.lit(0)) % 2
-    )
-    q = q.join(blocks.select("file_name", "blk", "par_before"), ["file_name", "blk"])
+    ).withColumns({
+        "blk": F.floor(F.col("line_no") / block),
+        "from_out": _ends_open(F.col("line")),
+        "from_in": _ends_open(F.concat(F.lit('"'), F.col("line"))),
+    })
+
+    # 1. how each block ends, for both ways it may begin; then how it does begin
+    q = _with_states(q, ["file_name", "blk"], "line_no")
+    end = F.when(F.col("if_out") == 1, F.col("from_in")).otherwise(F.col("from_out"))
+    end_in = F.when(F.col("if_in") == 1, F.col("from_in")).otherwise(F.col("from_out"))
+    blocks = q.groupBy("file_name", "blk").agg(
+        F.max_by(end, "line_no").alias("from_out"), F.max_by(end_in, "line_no").alias("from_in"))
+    blocks = _with_states(blocks, ["file_name"], "blk").select("file_name", "blk", F.col("if_out").alias("begins"))
     in_block = Window.partitionBy("file_name", "blk").orderBy("line_no")
-    q = q.withColumn(
-        "open_before",
-        ((F.col("par_before") + F.coalesce(F.sum("odd").over(in_block.rowsBetween(Window.unboundedPreceding, -1)),
-                                           F.lit(0))) % 2).cast("int"),
-    )
+    q = q.join(blocks, ["file_name", "blk"]).withColumn(
+        "open_before", F.when(F.col("begins") == 1, F.col("if_in")).otherwise(F.col("if_out")))
     q = checkpointed(q.withColumn("starts", F.col("open_before") == 0).withColumn(
-        "closes", ((F.col("open_before") + F.col("odd")) % 2) == 0
+        "closes", F.when(F.col("open_before") == 1, F.col("from_in")).otherwise(F.col("from_out")) == 0
     ))  # read by both branches below
 
     single = q.where(F.col("starts") & F.col("closes")).select("file_name", "line_no", F.col("line").alias("text"))
@@ -122,7 +146,7 @@ def _string_schema(names: list[str]) -> str:
 
 def field_count(text: Column) -> Column:
     """Fields in a record: one more than the commas outside quoted fields."""
-    bare = F.regexp_replace(text, QUOTED_FIELD, "")
+    bare = F.regexp_replace(text, QUOTED_PART, "$1")
     return F.length(bare) - F.length(F.regexp_replace(bare, ",", "")) + 1
 
 
@@ -148,30 +172,30 @@ def header_layouts(records: DataFrame) -> DataFrame:
 def parse_export(records: DataFrame, keep: list[str] | None = None, options: dict | None = None) -> tuple[DataFrame, list[str]]:
     """Data records of every file parsed by its own header; returns (rows, column names).
 
-    Files sharing one header layout (the normal case) need no join; otherwise each record
-    is matched to its file's header through a join whose header side is one row per file.
+    Files sharing one header layout (the normal case) need no join. Otherwise records are
+    parsed once by position, and each file's header says which position holds which name;
+    a name that a file lacks is NULL there. One row per different layout reaches the driver.
     """
     keep = keep or []
     headers = header_layouts(records)
-    layouts = [r["header"] for r in headers.select("header").distinct().limit(1001).collect()]
-    if len(layouts) > 1000:
-        raise ValueError("more than 1000 distinct header layouts")
+    layouts = [r["header"] for r in headers.select("header").distinct().orderBy("header").collect()]
     data = records.where(F.col("line_no") > 1)
     if len(layouts) <= 1:
         names = split_header(layouts[0]) if layouts else []
         return parse_records(data, names, keep, options), names
-    n_files = headers.count()
-    side = F.broadcast(headers) if n_files <= HEADER_BROADCAST_FILES else headers
-    data = data.join(side, "file_name")
-    parts, all_names = [], []
-    for layout in layouts:
-        names = split_header(layout)
-        all_names += [n for n in names if n not in all_names]
-        parts.append(parse_records(data.where(F.col("header") == layout), names, keep, options))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out, all_names
+    split = [split_header(layout) for layout in layouts]
+    all_names = list(dict.fromkeys(n for names in split for n in names))
+    known = records.sparkSession.createDataFrame(list(zip(layouts, split)), "header string, header_names array<string>")
+    own = headers.join(known, "header").select("file_name", "header_names")
+    places = [f"_{i}" for i in range(max(map(len, split)))]
+    carried = data.join(own, "file_name")
+    parsed = parse_records(carried, places, [*dict.fromkeys([*keep, "header_names"])], options)
+    fields = F.array(*[F.col(p) for p in places])
+    at = {n: F.array_position("header_names", n).cast("int") for n in all_names}
+    return parsed.select(
+        *keep, "text", *[F.when(at[n] > 0, F.get(fields, at[n] - 1)).alias(n) for n in all_names],
+        (field_count(F.col("text")) < F.size("header_names")).alias("is_short"),
+    ), all_names
 
 
 def infer_types(rows: DataFrame, names: list[str]) -> dict[str, str]:

@@ -147,3 +147,46 @@ def test_spark_reader_passthrough(spark, tmp_path):
     (tmp_path / "t.csv").write_text('id,txt,flag,n\n1,"a\nb",True,3\n2,"x ""y""",False,4\n3,z,True,5\n')
     assert csv_files.read_csv(spark, str(tmp_path / "t.csv"), multi_line=True, escape='"').count() == 3
     assert csv_files.read_csv(spark, str(tmp_path / "t.csv")).count() == 4
+
+
+def _line_table(spark, files):
+    rows = [(name, i, line) for name, text in files.items() for i, line in enumerate(text.split("\n"), 1)]
+    return spark.createDataFrame(rows, "file_name string, line_no long, line string")
+
+
+def test_quotes_open_a_field_only_at_its_start(spark):
+    # made-up export with bare quotes, and one record of many doubled quotes that is cut short
+    many = '"' + '""' * 20_000 + '"'
+    text = f'id,txt,n\n1,5" pipe,2\n2,"a ""b""\nc",3\n3,x"y"z,4\n4,"q"" ,\n"",",5\n5,{many}\n6,"",7\n7," d",8'
+    records = csv_lines.assemble_records(_line_table(spark, {"f": text}), block=2)
+    rows, _ = csv_lines.parse_export(records)
+    want = [r + [None] * (3 - len(r)) for r in csv.reader(io.StringIO(text, newline=""))][1:]
+    got = sorted([r.id, r.txt or "", r.n, r.is_short] for r in rows.collect())
+    assert got == sorted([a, b, c, c is None] for a, b, c in want)
+
+
+def test_random_exports_equal_pythons_reader(spark):
+    import random
+
+    rng = random.Random(8)
+    files = {}
+    for f in range(40):
+        lines = ["".join(rng.choices(['"', '""', ",", "a", "b"], weights=[2, 1, 3, 4, 2], k=rng.randint(1, 9))) for _ in range(12)]
+        files[f"f{f}"] = "\n".join(["h1,h2", *lines])
+    found = {}
+    for r in csv_lines.assemble_records(_line_table(spark, files), block=3).collect():
+        found.setdefault(r.file_name, []).append((r.line_no, r.text))
+    for name, text in files.items():
+        reader, starts, last = csv.reader(io.StringIO(text, newline="")), [], 0
+        for _ in reader:
+            starts.append(last + 1)
+            last = reader.line_num
+        assert [n for n, _ in sorted(found[name])] == starts, text
+
+
+def test_every_file_may_have_its_own_header(spark):
+    files = {f"f{i}": f"id,c{i}\n{i},v{i}" for i in range(1001)}
+    rows, names = csv_lines.parse_export(csv_lines.assemble_records(_line_table(spark, files)), keep=["file_name"])
+    assert len(names) == 1002
+    got = rows.select("file_name", "id", "c7", "is_short").where("id in (7, 8)").orderBy("id").collect()
+    assert [tuple(r) for r in got] == [("f7", "7", "v7", False), ("f8", "8", None, False)]
