@@ -20,6 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FOREST_SEED = 202310
+# A forest is fitted to about this many training rows at most, chosen by a hash of the row.
+# Its cost then stops growing with the table; scoring always covers every row.
+FOREST_ROWS = 1_000_000
+# Partitions of those rows: each sends a histogram per tree node, and bagging goes by partition.
+FOREST_PARTITIONS = 16
 
 
 @dataclass(frozen=True)
@@ -91,6 +96,8 @@ def fit(setting: ModelSetting, train: DataFrame, features: list[str], label: str
     Rows the caller already cached stay cached; otherwise they are cached for the fit and
     released once the model exists.
     """
+    if setting.family == "forest":
+        train = forest_rows(train, [*features, label])
     owned = train.storageLevel == StorageLevel.NONE
     data = train.persist(StorageLevel.MEMORY_AND_DISK) if owned else train
     try:
@@ -100,6 +107,18 @@ def fit(setting: ModelSetting, train: DataFrame, features: list[str], label: str
             data.unpersist()
 
 
+def forest_rows(train: DataFrame, cols: list[str], most: int = FOREST_ROWS) -> DataFrame:
+    """The rows a forest is fitted to, dealt and ordered by their values.
+
+    MLlib bags rows by partition and position, so without this a forest would depend on how
+    the table happens to be stored.
+    """
+    keys = [c for c in train.columns if c not in cols]
+    share = min(1.0, most / max(1, train.count()))
+    kept = train if share == 1.0 else train.where(F.pmod(F.xxhash64(*keys, *cols), F.lit(1_000_000)) < share * 1_000_000)
+    return kept.repartition(FOREST_PARTITIONS, *keys, *cols).sortWithinPartitions(*keys, *cols)
+
+
 def score_classifier(model: PipelineModel, rows: DataFrame, keep: list[str], label: str) -> DataFrame:
     """(keep..., label, prediction, probability_open); prediction is 1.0 exactly when p > 0.5."""
     out = model.transform(rows)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabstudy.operators import metrics, models, tuning
+from tabstudy.operators import metrics, models, splitting, tuning
 from tabstudy.plans import model_jobs
 from tabstudy.plans.clan import CLASSIFIER_FEATURES, LABEL, REGRESSOR_FEATURES, TARGET, cleaned
 
@@ -39,7 +39,10 @@ def test_label_never_a_feature():
 def test_fit_ignores_test_rows(spark, small_dir):
     train, test = model_jobs.split_cleaned(spark, small_dir)
     m1 = models.fit(models.LOGISTIC, train, CLASSIFIER_FEATURES, LABEL)
-    m2 = models.fit(models.LOGISTIC, train.unionByName(test.limit(0)), CLASSIFIER_FEATURES, LABEL)
+    changed = train.unionByName(test.withColumn(LABEL, 1 - F.col(LABEL)).withColumn("clan_level", F.lit(999)))
+    again, held = splitting.train_test_split(changed, "clan_tag", model_jobs.SEED, 0.8)
+    assert held.where("clan_level <> 999").count() == 0 and held.count() == test.count()
+    m2 = models.fit(models.LOGISTIC, again, CLASSIFIER_FEATURES, LABEL)
     assert np.allclose(m1.stages[-1].coefficients.toArray(), m2.stages[-1].coefficients.toArray())
 
 
@@ -117,3 +120,14 @@ def test_fit_keeps_the_callers_cache(spark, tiny_dir):
     fresh, _ = model_jobs.split_cleaned(spark, tiny_dir)
     models.fit(models.LOGISTIC_L2, fresh, CLASSIFIER_FEATURES, LABEL)
     assert fresh.storageLevel == StorageLevel.NONE
+
+
+def test_forest_does_not_depend_on_the_layout_of_its_rows(spark, tiny_dir):
+    small = models.ModelSetting(0, "forest", "forest", num_trees=5, max_depth=4, max_bins=64)
+    train, test = model_jobs.split_cleaned(spark, tiny_dir)
+    keep = ["clan_tag", "scraped_at"]
+    first, second = (
+        models.score_classifier(models.fit(small, rows, CLASSIFIER_FEATURES, LABEL), test, keep, LABEL)
+        for rows in (train, train.repartition(7, "clan_level")))
+    assert first.exceptAll(second).count() == 0
+    assert 0 < models.forest_rows(train, CLASSIFIER_FEATURES, most=100).count() < 150
