@@ -75,6 +75,12 @@ def _long_values(df: DataFrame, cols: list[str]) -> DataFrame:
     ).select("kv.name", "kv.value")
 
 
+def _for_each(df: DataFrame, cols: list[str], found: DataFrame) -> DataFrame:
+    """``found`` with a row for every column name, also for those without any value."""
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "name string")
+    return names.join(found, "name", "left")
+
+
 def distinct_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     """(name, n_distinct): exact distinct values per column, NULL counted as one value.
 
@@ -84,7 +90,7 @@ def distinct_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     """
     pairs = _long_values(df, cols).distinct()
     counted = pairs.groupBy("name").agg(F.count(F.lit(1)).alias("n_distinct"))
-    return counted.select("name", F.col("n_distinct").cast("bigint"))
+    return _for_each(df, cols, counted).select("name", F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"))
 
 
 def approx_distinct_counts(df: DataFrame, cols: list[str], rsd: float = 0.01) -> DataFrame:
@@ -96,10 +102,11 @@ def approx_distinct_counts(df: DataFrame, cols: list[str], rsd: float = 0.01) ->
     of values only, not on their order or partitioning.
     """
     pairs = _long_values(df, cols)
-    return pairs.groupBy("name").agg(
+    counted = pairs.groupBy("name").agg(
         (F.approx_count_distinct(F.col("value"), rsd)
-         + F.max(F.col("value").isNull().cast("int"))).cast("bigint").alias("n_distinct")
+         + F.max(F.col("value").isNull().cast("int"))).alias("n_distinct")
     )
+    return _for_each(df, cols, counted).select("name", F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"))
 
 
 def high_cardinality_columns(
@@ -128,7 +135,7 @@ def column_modes(df: DataFrame, cols: list[str]) -> DataFrame:
             )
         ).alias("best")
     )
-    return best.select("name", F.col("best.value").alias("mode"))
+    return _for_each(df, cols, best).select("name", F.col("best.value").alias("mode"))
 
 
 def preview_rows(df: DataFrame, n: int = 10, order_by: list[str] | None = None) -> DataFrame:

@@ -111,3 +111,19 @@ longm AS (
   UNION ALL SELECT run_id, setting_id, 'rmse', sqrt(avg((actual - prediction) * (actual - prediction))) FROM trophy_predictions GROUP BY ALL)
 SELECT l.run_id, l.setting_id, m.model, l.metric, CAST(l.value AS DOUBLE) AS value
 FROM longm l LEFT JOIN model_settings m USING (setting_id)"""
+
+
+def type_area_under_roc(spark: SparkSession, folder: str) -> DataFrame:
+    """Area under the ROC curve per run and setting: how well the probabilities rank, at any cut-off."""
+    return metrics.area_under_roc(_types(spark, folder), "probability_open", by=GROUP)
+
+
+AREA_UNDER_ROC_SQL = """WITH known AS (SELECT run_id, setting_id, label, probability_open AS p FROM type_predictions
+  WHERE label IN (0, 1) AND probability_open IS NOT NULL AND NOT isnan(probability_open)),
+ranked AS (SELECT *, rank() OVER w + (count(*) OVER (PARTITION BY run_id, setting_id, p) - 1) / 2.0 AS r
+  FROM known WINDOW w AS (PARTITION BY run_id, setting_id ORDER BY p)),
+sums AS (SELECT run_id, setting_id, sum(r) FILTER (WHERE label = 1) AS r, count(*) FILTER (WHERE label = 1) AS pos,
+  count(*) FILTER (WHERE label = 0) AS neg FROM ranked GROUP BY ALL)
+SELECT g.run_id, g.setting_id, CASE WHEN pos > 0 AND neg > 0 THEN (r - pos * (pos + 1) / 2.0) / (CAST(pos AS DOUBLE) * neg) END AS auc
+FROM (SELECT DISTINCT run_id, setting_id FROM type_predictions) g LEFT JOIN sums s
+ON g.run_id = s.run_id AND g.setting_id = s.setting_id"""

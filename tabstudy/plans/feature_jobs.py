@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabstudy.operators import cleaning, encoding, profiling, scaling, splitting
 from tabstudy.plans.clan import (
-    CLASSIFIER_FEATURES, FLAG, INDEXED_COLUMNS, INTEGER_COLUMNS, KEYS, LABEL, MEASURES,
+    CLAN_SPEC, CLASSIFIER_FEATURES, FLAG, INDEXED_COLUMNS, INTEGER_COLUMNS, KEYS, LABEL, MEASURES,
     cleaned, complete_cleaned, snapshots,
 )
 from tabstudy.plans.sql import CLEANED_CTE, RECODED_CTE, key_hash_sql
@@ -22,7 +22,7 @@ SCALED_PROBE_SLOT = 14
 
 def clan_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     """Side of each cleaned row: every row of a clan on one side, 80/20 by a seeded tag hash."""
-    df = cleaned(spark, folder).select(*KEYS)
+    df = snapshots(spark, folder).select(*KEYS)  # cleaning keeps every row
     return splitting.assign_split(df, "clan_tag", SEED, 0.8)
 
 
@@ -34,7 +34,7 @@ TRAIN_TEST_SPLIT_SQL = (
 
 def clan_kfold_assign(spark: SparkSession, folder: str) -> DataFrame:
     """Fold 0-4 of each cleaned row, by a tag hash salted apart from the split's."""
-    df = cleaned(spark, folder).select(*KEYS)
+    df = snapshots(spark, folder).select(*KEYS)
     return splitting.kfold_assign(df, "clan_tag", 5, SEED)
 
 
@@ -131,7 +131,7 @@ ENCODE_BY_CARDINALITY_SQL = (
 def clan_select_features(spark: SparkSession, folder: str) -> DataFrame:
     """The classifier's feature columns, in cleaned-table order: not the label or what
     derives from it, not the two measures, not the row keys."""
-    columns = cleaned(spark, folder).columns
+    columns = cleaning.recode(snapshots(spark, folder), CLAN_SPEC).columns
     exclude = encoding.derived_from(columns, LABEL) + list(MEASURES) + list(KEYS)
     names = encoding.select_features(columns, exclude)
     return spark.createDataFrame(list(enumerate(names)), "position int, feature string")

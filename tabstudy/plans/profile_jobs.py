@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabstudy.operators import cleaning, profiling
 from tabstudy.plans.clan import (
-    DATA_COLUMNS, DROPPED, FLAG, INTEGER_COLUMNS, KEYS, LABEL, cleaned, complete_cleaned, snapshots,
+    CLAN_SPEC, DATA_COLUMNS, DROPPED, FLAG, INTEGER_COLUMNS, KEYS, LABEL, TARGET, cleaned, complete_cleaned, snapshots,
 )
 from tabstudy.plans.sql import CAST_INTEGERS_SELECT, CLEANED_CTE, RECODED_CTE
 
@@ -295,3 +295,60 @@ def clan_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 LATEST_SNAPSHOT_SQL = ("SELECT * FROM clan_snapshots "
                        "QUALIFY row_number() OVER (PARTITION BY clan_tag ORDER BY scraped_at DESC) = 1")
+
+
+def clan_snapshot_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per clan: its rows, the exact repeats among them, and its later observations."""
+    seen = snapshots(spark, folder).groupBy("clan_tag", "scraped_at").agg(F.count(F.lit(1)).alias("n"))
+    return seen.groupBy("clan_tag").agg(
+        F.sum("n").alias("n_rows"), F.sum(F.col("n") - 1).alias("n_repeats"),
+        (F.count(F.lit(1)) - 1).alias("n_reobservations"))
+
+
+SNAPSHOT_REPEATS_SQL = (
+    "SELECT clan_tag, count(*) AS n_rows, count(*) - count(DISTINCT scraped_at) AS n_repeats, "
+    "count(DISTINCT scraped_at) - 1 AS n_reobservations FROM clan_snapshots GROUP BY clan_tag")
+
+
+def clan_type_share_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each raw clan type among a crawl day's rows, to spot drift of the label."""
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("scraped_at") / 86_400_000_000).cast("int"))
+    counts = snapshots(spark, folder).groupBy(day.alias("day"), "clan_type").agg(F.count(F.lit(1)).alias("n"))
+    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("day")))  # a few types a day
+
+
+TYPE_SHARE_BY_DAY_SQL = (
+    "SELECT day, clan_type, n, n / sum(n) OVER (PARTITION BY day) AS share FROM ("
+    "SELECT CAST(scraped_at AS DATE) AS day, clan_type, count(*) AS n FROM clan_snapshots GROUP BY ALL)")
+
+
+def clan_high_performer_traits(spark: SparkSession, folder: str, bands: int = 4) -> DataFrame:
+    """What sets strong clans apart: each trait's mean in bands of mean member trophies.
+
+    Every clan counts once, with its latest observation. Bands follow from how many clans
+    have fewer trophies, read off one row per trophy value; ``gap`` tells how many overall
+    standard deviations a band's mean lies from the overall mean.
+    """
+    latest = clan_latest_snapshot(spark, folder)
+    clans = cleaning.recode(latest, CLAN_SPEC).where(F.col(TARGET).isNotNull())
+    values = clans.groupBy(TARGET).agg(F.count(F.lit(1)).alias("n"))
+    whole = Window.partitionBy(F.lit(0))  # as many rows as there are whole trophy values
+    lower = F.sum("n").over(whole.orderBy(TARGET)) - F.col("n")
+    banded = values.select(TARGET, (1 + F.floor(bands * lower / F.sum("n").over(whole))).cast("int").alias("band"))
+    traits = [c for c in DATA_COLUMNS if c != TARGET]
+    long = clans.join(banded, TARGET).select("band", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("trait"), F.col(c).cast("double").alias("value")) for c in traits])).alias("t")).select("band", "t.*")
+    parts = long.groupBy("trait", "band").agg(F.count("value").alias("clans"), F.avg("value").alias("mean"))
+    overall = long.groupBy("trait").agg(
+        F.avg("value").alias("all_mean"), F.when(F.min("value") < F.max("value"), F.stddev_samp("value")).alias("spread"))
+    return parts.join(overall, "trait").select(
+        "band", "trait", "clans", "mean", ((F.col("mean") - F.col("all_mean")) / F.col("spread")).alias("gap"))
+
+
+HIGH_PERFORMER_TRAITS_SQL = f"""WITH {RECODED_CTE.replace("FROM clan_snapshots", f"FROM ({LATEST_SNAPSHOT_SQL})")},
+known AS (SELECT * FROM recoded WHERE {TARGET} IS NOT NULL),
+banded AS (SELECT *, CAST(1 + floor(4 * (rank() OVER (ORDER BY {TARGET}) - 1) / count(*) OVER ()) AS INTEGER) AS band FROM known),
+long AS ({" UNION ALL ".join(f"SELECT band, '{c}' AS trait, CAST({c} AS DOUBLE) AS value FROM banded" for c in DATA_COLUMNS if c != TARGET)}),
+overall AS (SELECT trait, avg(value) AS m, CASE WHEN min(value) < max(value) THEN stddev_samp(value) END AS s FROM long GROUP BY trait)
+SELECT band, trait, count(value) AS clans, avg(value) AS mean, (avg(value) - any_value(m)) / any_value(s) AS gap
+FROM long JOIN overall USING (trait) GROUP BY band, trait"""

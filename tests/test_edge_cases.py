@@ -85,7 +85,7 @@ def test_vocabulary_orders_by_count_then_text(spark):
     assert sorted(r.a_index for r in keep.collect()) == [2.0, 3.0, 3.0]
 
 
-def test_hash_slots_follow_the_name():
+def test_hash_slots_follow_the_name(spark):
     assert feature_slot("points") == 970
     assert feature_slot("score") == 471
     assert feature_slot("clan_points") == 1001
@@ -217,3 +217,22 @@ def test_text_cast_matches_the_rule_on_random_text(spark):
     df = spark.createDataFrame([(s,) for s in samples], "x string")
     got = [r.x for r in cleaning.cast_integers(df, ["x"]).collect()]
     assert got == [_int_rule(s) for s in samples]
+
+
+def test_every_column_keeps_its_row_without_values(spark):
+    from tabstudy.operators import profiling
+
+    empty = spark.createDataFrame([], "a int, b int")
+    nulls = spark.createDataFrame([(1, None), (2, None)], "a int, b int")
+    for count in (profiling.distinct_counts, profiling.approx_distinct_counts):
+        assert {r.name: r.n_distinct for r in count(empty, ["a", "b"]).collect()} == {"a": 0, "b": 0}
+        assert {r.name: r.n_distinct for r in count(nulls, ["a", "b"]).collect()} == {"a": 2, "b": 1}
+    assert {r.name: r.mode for r in profiling.column_modes(empty, ["a", "b"]).collect()} == {"a": None, "b": None}
+
+
+def test_area_under_roc_counts_pairs(spark):
+    from tabstudy.operators import metrics
+
+    rows = [(1, 1.0, 0.9), (1, 1.0, 0.5), (1, 0.0, 0.5), (1, 0.0, 0.1), (1, 0.0, None), (1, 2.0, 0.3), (2, 1.0, 0.4), (None, 0.0, 0.4), (None, 1.0, 0.4001)]
+    df = spark.createDataFrame(rows, "g int, label double, p double")
+    assert {r.g: r.auc for r in metrics.area_under_roc(df, "p", by=["g"]).collect()} == {1: 0.875, 2: None, None: 1.0}

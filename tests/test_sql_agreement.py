@@ -31,6 +31,10 @@ CASES = [
     (pr.clan_group_means, pr.GROUP_MEANS_SQL),
     (pr.clan_preview_rows, pr.PREVIEW_ROWS_SQL),
     (pr.clan_latest_snapshot, pr.LATEST_SNAPSHOT_SQL),
+    (pr.clan_snapshot_repeats, pr.SNAPSHOT_REPEATS_SQL),
+    (pr.clan_type_share_by_day, pr.TYPE_SHARE_BY_DAY_SQL),
+    (pr.clan_high_performer_traits, pr.HIGH_PERFORMER_TRAITS_SQL),
+    (ev.type_area_under_roc, ev.AREA_UNDER_ROC_SQL),
     (fe.clan_train_test_split, fe.TRAIN_TEST_SPLIT_SQL),
     (fe.clan_kfold_assign, fe.KFOLD_ASSIGN_SQL),
     (fe.clan_index_skip, fe.INDEX_SKIP_SQL),
