@@ -13,7 +13,7 @@ from tabstudy.sources.tables import read_table
 from tabstudy.storage import checkpointed, new_version_id, shared_root
 
 # Labelled documents of each class that a toxicity model is fitted to.
-TOXICITY_ROWS = 4000
+TOXICITY_ROWS = 1500
 # Labelled documents of each class that a quality model is fitted to.
 QUALITY_ROWS = 2000
 # Documents that score this much are toxic.

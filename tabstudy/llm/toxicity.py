@@ -157,9 +157,9 @@ def learn_lexicon(toxic: list[list[str]], clean: list[list[str]], table: np.ndar
     weights = {fold(w, table)[0]: 5.0 for w in INSULTS}
     toxic, clean = ([docs[i] for i in _one_of_each(docs)] for docs in (toxic, clean))
     support = max(4, len(toxic) // 100)
-    found = [_terms(words) for words in toxic]
-    tally = Counter(t for terms in found for t in terms)
-    wanted = {t for t, n in tally.items() if n >= support or t in weights}
+    tally = Counter(t for words in toxic for t in _terms(words))
+    tally = Counter({t: n for t, n in tally.items() if n >= support or t in weights})
+    wanted = tally.keys()
     other = Counter(t for words in clean for t in _terms(words) & wanted)
     odds = {t: np.log((tally[t] + 0.5) / (len(toxic) + 1)) - np.log((other[t] + 0.5) / (len(clean) + 1)) for t in wanted}
     for t in weights:
@@ -169,10 +169,10 @@ def learn_lexicon(toxic: list[list[str]], clean: list[list[str]], table: np.ndar
     if not names:
         return weights
     at = {t: i for i, t in enumerate(names)}
-    holds = np.zeros((len(found), len(names)), np.float32)
-    for row, terms in enumerate(found):
-        holds[row, [at[t] for t in terms if t in at]] = 1
-    lack = np.full(len(found), cover, np.float32)
+    holds = np.zeros((len(toxic), len(names)), np.float32)
+    for row, words in enumerate(toxic):
+        holds[row, [at[t] for t in _terms(words) if t in at]] = 1
+    lack = np.full(len(toxic), cover, np.float32)
     worth = np.array([odds[t] for t in names], np.float32)
     while True:
         gain = (lack > 0).astype(np.float32) @ holds
