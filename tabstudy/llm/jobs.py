@@ -15,7 +15,7 @@ from tabstudy.storage import checkpointed, new_version_id, shared_root
 # Labelled documents of each class that a toxicity model is fitted to.
 TOXICITY_ROWS = 1500
 # Labelled documents of each class that a quality model is fitted to.
-QUALITY_ROWS = 2000
+QUALITY_ROWS = 1000
 # Documents that score this much are toxic.
 TOXIC_FROM = 0.7
 # Token id that closes each document.
