@@ -1,7 +1,7 @@
 """Where jobs keep the tables and streaming progress they write.
 
-Jobs write under the shared folder named by ``spark.checkpoint.dir``. It is read from the
-session and never set here: on a cluster it must be storage that every executor reaches.
+Jobs write under the shared folder named by ``spark.checkpoint.dir``, or else the one given to
+``setCheckpointDir``. It is read from the session and never set here: on a cluster it must be storage that every executor reaches.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, without a trailing slash."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder that all executors share"

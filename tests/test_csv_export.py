@@ -62,9 +62,9 @@ def test_scan_types(spark, small_dir):
 def test_ingest_accounts_for_every_record(spark, small_dir):
     import uuid
 
-    from tabstudy.storage import read_latest
+    from tabstudy.storage import read_latest, shared_root
 
-    folder = f"{spark.conf.get('spark.checkpoint.dir')}/ingest-test/{uuid.uuid4().hex}"
+    folder = f"{shared_root(spark)}/ingest-test/{uuid.uuid4().hex}"
     n_accepted = export_jobs.export_ingest(spark, small_dir, out_dir=folder).count()
     n_short = read_latest(spark, f"{folder}/quarantine").count()
     total = export_jobs.export_csv_scan(spark, small_dir).count()
