@@ -90,15 +90,17 @@ def build_pipeline(setting: ModelSetting, features: list[str], label: str) -> Pi
     return Pipeline(stages=stages)
 
 
-def fit(setting: ModelSetting, train: DataFrame, features: list[str], label: str) -> PipelineModel:
+def fit(setting: ModelSetting, train: DataFrame, features: list[str], label: str,
+        cache: bool = True) -> PipelineModel:
     """Fit on persisted training rows.
 
     Rows the caller already cached stay cached; otherwise they are cached for the fit and
-    released once the model exists.
+    released once the model exists. With ``cache=False`` nothing is cached here: for rows
+    that are a filter of a cached table, such as the folds of a search.
     """
     if setting.family == "forest":
         train = forest_rows(train, [*features, label])
-    owned = train.storageLevel == StorageLevel.NONE
+    owned = cache and train.storageLevel == StorageLevel.NONE
     data = train.persist(StorageLevel.MEMORY_AND_DISK) if owned else train
     try:
         return build_pipeline(setting, features, label).fit(data)
@@ -136,6 +138,13 @@ def score_regressor(model: PipelineModel, rows: DataFrame, keep: list[str], labe
     return out.select(*keep, F.col(label).cast("double").alias("label"), F.col("prediction"))
 
 
+def feature_importances(model: PipelineModel, features: list[str]) -> list[tuple[int, str, float]]:
+    """(position, feature, importance) of a fitted forest: each tree's impurity drops weighted by
+    rows, as shares of the tree, averaged over the trees. All are 0 if no tree splits."""
+    shares = model.stages[-1].featureImportances.toArray()
+    return [(i, f, float(v)) for i, (f, v) in enumerate(zip(features, shares))]
+
+
 def linear_terms(model: PipelineModel, features: list[str]) -> list[tuple[str, float]]:
     """('intercept', b0) then (feature, coefficient) in original units of the assembled input."""
     lin = model.stages[-1]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tabstudy.operators.cleaning import (
@@ -38,6 +40,9 @@ CLAN_SPEC = CleaningSpec(
     integers=INTEGER_COLUMNS,
 )
 
+# A CSV export has the same columns without the crawl time.
+EXPORT_SPEC = replace(CLAN_SPEC, keys=("clan_tag",))
+
 # Cleaned columns that are data (not row keys).
 DATA_COLUMNS = [c for c in CLAN_SPEC.output_columns if c not in KEYS]
 # The classifier's sixteen features: every data column except the label and the measures.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,9 @@ from tabstudy.plans.clan import (
     cleaned, complete_cleaned, snapshots,
 )
 from tabstudy.plans.sql import CLEANED_CTE, RECODED_CTE, key_hash_sql
+from tabstudy.storage import job_folder, read_latest, write_version
 
+log = logging.getLogger(__name__)
 SEED = 202310
 INDEX_DEMO_COLUMNS = ["clan_level", "required_townhall_level", "clan_capital_hall_level"]
 HASHED_DEMO_COLUMNS = ["clan_points", "clan_capital_points"]
@@ -128,6 +132,69 @@ ENCODE_BY_CARDINALITY_SQL = (
 )
 
 
+def clan_encoded_table(spark: SparkSession, folder: str, threshold: int = CARDINALITY_THRESHOLD,
+                       out_dir: str | None = None) -> DataFrame:
+    """The complete cleaned table with its features encoded for modelling: narrow ones as
+    frequency indices, those over ``threshold`` distinct values in one hashed vector.
+
+    The clan type and the two measures stay as they are. The table and the route of each
+    feature are stored under ``out_dir``, so later splits and fits start from them.
+    """
+    out_dir = out_dir or job_folder(spark, "encoded_clan_table", folder)
+    table = complete_cleaned(spark, folder)
+    counts = profiling.distinct_counts(table, CLASSIFIER_FEATURES)
+    write_version(counts.withColumn("hashed", F.col("n_distinct") > threshold), f"{out_dir}/routes")
+    wide = [r["name"] for r in read_latest(spark, f"{out_dir}/routes").where("hashed").collect()]
+    log.info("features over %d distinct values: %s", threshold, wide)
+    encoded = encoding.encode_features(table, CLASSIFIER_FEATURES, wide, [*KEYS, LABEL, *MEASURES])
+    write_version(encoded, f"{out_dir}/rows")
+    return read_latest(spark, f"{out_dir}/rows")
+
+
+# Where Spark's feature hashing puts each classifier feature among 1,024 slots.
+FEATURE_SLOTS = {
+    "isFamilyFriendly": 950,
+    "clan_level": 803,
+    "clan_points": 1001,
+    "clan_builder_base_points": 268,
+    "clan_versus_points": 142,
+    "clan_capital_points": 454,
+    "required_trophies": 227,
+    "war_win_streak": 810,
+    "war_wins": 851,
+    "war_ties": 263,
+    "war_losses": 374,
+    "num_members": 334,
+    "required_builder_base_trophies": 137,
+    "required_versus_trophies": 107,
+    "required_townhall_level": 942,
+    "clan_capital_hall_level": 439,
+}
+
+
+def _encoded_table_sql() -> str:
+    counts = " UNION ALL ".join(
+        f"SELECT '{c}' AS name, CAST({c} AS VARCHAR) AS value, count(*) AS n FROM complete GROUP BY {c}"
+        for c in CLASSIFIER_FEATURES)
+    joins = " ".join(f"JOIN vocab v{i} ON v{i}.name = '{c}' AND v{i}.value = CAST(r.{c} AS VARCHAR)"
+                     for i, c in enumerate(CLASSIFIER_FEATURES))
+    indices = ", ".join(f"CASE WHEN v{i}.size <= 10000 THEN v{i}.idx END" for i in range(len(CLASSIFIER_FEATURES)))
+    entries = ", ".join(
+        f"{{'slot': {FEATURE_SLOTS[c]}, 'value': CASE WHEN v{CLASSIFIER_FEATURES.index(c)}.size > 10000 "
+        f"THEN CAST(r.{c} AS DOUBLE) ELSE 0 END}}" for c in sorted(FEATURE_SLOTS, key=FEATURE_SLOTS.get))
+    present = " AND ".join(f"{c} IS NOT NULL" for c in [*KEYS, LABEL, *CLASSIFIER_FEATURES, *MEASURES])
+    return f"""WITH {CLEANED_CTE}, complete AS (SELECT * FROM cleaned WHERE {present}), counts AS ({counts}),
+vocab AS (SELECT name, value, CAST(row_number() OVER (PARTITION BY name ORDER BY n DESC, value) - 1 AS DOUBLE) AS idx,
+  count(*) OVER (PARTITION BY name) AS size FROM counts),
+encoded AS (SELECT r.clan_tag, r.scraped_at, r.clan_type, r.mean_member_level, r.mean_member_trophies,
+  [{indices}] AS indices, list_filter([{entries}], lambda e: e.value <> 0) AS entries FROM complete r {joins})
+SELECT * EXCLUDE (entries), list_transform(entries, lambda e: e.slot) AS hashed_slots,
+  list_transform(entries, lambda e: e.value) AS hashed_values FROM encoded"""
+
+
+ENCODED_TABLE_SQL = _encoded_table_sql()
+
+
 def clan_select_features(spark: SparkSession, folder: str) -> DataFrame:
     """The classifier's feature columns, in cleaned-table order: not the label or what
     derives from it, not the two measures, not the row keys."""

@@ -55,6 +55,14 @@ def clan_random_forest_large(spark: SparkSession, folder: str) -> DataFrame:
     return _classify(spark, folder, models.FOREST_LARGE)
 
 
+def clan_type_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Which features tell open clans from others: each one's importance in the 100-tree forest."""
+    train, _ = split_cleaned(spark, folder)
+    model = models.fit(models.FOREST, train, CLASSIFIER_FEATURES, LABEL)
+    return spark.createDataFrame(models.feature_importances(model, CLASSIFIER_FEATURES),
+                                 "position int, feature string, importance double")
+
+
 def _linear_terms(spark, folder, setting: ModelSetting) -> list[tuple[str, float]]:
     model = models.fit(setting, cleaned(spark, folder), REGRESSOR_FEATURES, TARGET)
     return models.linear_terms(model, REGRESSOR_FEATURES)

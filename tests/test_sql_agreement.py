@@ -42,6 +42,7 @@ CASES = [
     (fe.clan_index_vocabulary, fe.INDEX_VOCABULARY_SQL),
     (fe.clan_hash_features, fe.HASH_FEATURES_SQL),
     (fe.clan_encode_by_cardinality, fe.ENCODE_BY_CARDINALITY_SQL),
+    (fe.clan_encoded_table, fe.ENCODED_TABLE_SQL),
     (fe.clan_select_features, fe.SELECT_FEATURES_SQL),
     (fe.clan_assemble_features, fe.ASSEMBLE_FEATURES_SQL),
     (fe.clan_slot_cardinality, fe.SLOT_CARDINALITY_SQL),
