@@ -4,7 +4,8 @@ whatever the arrival order or micro-batch boundaries, because each is a sum of c
 
 They are all-time totals per key, not time windows, so no watermark is set: a row that
 arrives days late still counts, and the state holds one row per key (a clan type, a run
-and setting, or a single total), which does not grow with the rows.
+and setting, or a single total), which does not grow with the rows. Every micro-batch
+writes that small state whole, so a reader needs the newest one only.
 """
 
 from __future__ import annotations
@@ -14,11 +15,11 @@ from pyspark.sql import functions as F
 
 from tabstudy.functions.rounding import percent_one_decimal
 from tabstudy.operators.profiling import stack_columns
-from tabstudy.streaming.sinks import latest_versions, run_until_caught_up, versioned_writer
+from tabstudy.streaming.sinks import newest_state, run_until_caught_up, versioned_writer
 
 
 def _run(agg: DataFrame, sink_dir: str, checkpoint_dir: str) -> None:
-    run_until_caught_up(agg, checkpoint_dir, versioned_writer(sink_dir), "update")
+    run_until_caught_up(agg, checkpoint_dir, versioned_writer(sink_dir), "complete")
 
 
 def null_counts(stream: DataFrame, sink_dir: str, checkpoint_dir: str) -> None:
@@ -28,7 +29,7 @@ def null_counts(stream: DataFrame, sink_dir: str, checkpoint_dir: str) -> None:
 
 
 def null_counts_result(spark: SparkSession, sink_dir: str) -> DataFrame:
-    wide = latest_versions(spark, sink_dir, [])
+    wide = newest_state(spark, sink_dir)
     out = stack_columns(wide, wide.columns, "BIGINT", "name", "nulls")
     return out.where(F.col("nulls") > 0)
 
@@ -40,7 +41,7 @@ def value_counts(stream: DataFrame, col: str, sink_dir: str, checkpoint_dir: str
 
 
 def value_counts_result(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return latest_versions(spark, sink_dir, ["value"]).orderBy(F.desc("n"), F.asc_nulls_first("value"))
+    return newest_state(spark, sink_dir).orderBy(F.desc("n"), F.asc_nulls_first("value"))
 
 
 def missing_share(stream: DataFrame, col: str, sink_dir: str, checkpoint_dir: str) -> None:
@@ -50,7 +51,7 @@ def missing_share(stream: DataFrame, col: str, sink_dir: str, checkpoint_dir: st
 
 
 def missing_share_result(spark: SparkSession, sink_dir: str) -> DataFrame:
-    t = latest_versions(spark, sink_dir, [])
+    t = newest_state(spark, sink_dir)
     missing = (F.col("rows") - F.col("present"))
     return t.select(
         F.explode(F.array(
@@ -71,8 +72,8 @@ def confusion_counts(stream: DataFrame, by: list[str], sink_dir: str, checkpoint
     _run(agg, sink_dir, checkpoint_dir)
 
 
-def confusion_counts_result(spark: SparkSession, sink_dir: str, by: list[str]) -> DataFrame:
-    return latest_versions(spark, sink_dir, by)
+def confusion_counts_result(spark: SparkSession, sink_dir: str) -> DataFrame:
+    return newest_state(spark, sink_dir)
 
 
 def squared_error(stream: DataFrame, by: list[str], sink_dir: str, checkpoint_dir: str,
@@ -84,5 +85,5 @@ def squared_error(stream: DataFrame, by: list[str], sink_dir: str, checkpoint_di
 
 
 def rmse_result(spark: SparkSession, sink_dir: str, by: list[str]) -> DataFrame:
-    t = latest_versions(spark, sink_dir, by)
+    t = newest_state(spark, sink_dir)
     return t.select(*by, F.sqrt(F.col("sse") / F.col("rows")).alias("rmse"))

@@ -10,12 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabstudy.operators.cleaning import CleaningFills, CleaningSpec, apply_cleaning, recode
-from tabstudy.streaming.sinks import BATCH_COLUMN, committed_rows, run_until_caught_up, write_batch
+from tabstudy.streaming.sinks import BATCH_COLUMN, batch_rows, committed_rows, run_until_caught_up, write_batch
 
 
 def _batch_totals(recoded: DataFrame, spec: CleaningSpec) -> DataFrame:
@@ -27,13 +26,9 @@ def _batch_totals(recoded: DataFrame, spec: CleaningSpec) -> DataFrame:
     return recoded.agg(*aggs)
 
 
-def _previous_totals(spark: SparkSession, stats_dir: str, batch_id: int) -> dict | None:
-    try:
-        prior = committed_rows(spark, stats_dir).where(F.col(BATCH_COLUMN) < batch_id)
-    except AnalysisException:  # no batch committed yet
-        return None
-    row = prior.orderBy(F.desc(BATCH_COLUMN)).limit(1).drop(BATCH_COLUMN).collect()
-    return row[0].asDict() if row else None
+def _previous_totals(spark: SparkSession, stats_dir: str, batch_id: int) -> dict:
+    """Totals up to the micro-batch before this one; none before the first."""
+    return batch_rows(spark, stats_dir, batch_id - 1).first().asDict() if batch_id else {}
 
 
 def _fills(totals: dict, spec: CleaningSpec) -> CleaningFills:
@@ -54,7 +49,7 @@ def running_cleaner(spec: CleaningSpec, rows_dir: str, stats_dir: str) -> Callab
         recoded = recode(batch, spec).persist()
         now = _batch_totals(recoded, spec).first().asDict()
         before = _previous_totals(spark, stats_dir, batch_id)
-        totals = {k: (v or 0) + ((before or {}).get(k) or 0) for k, v in now.items()}
+        totals = {k: (v or 0) + (before.get(k) or 0) for k, v in now.items()}
         fills = _fills(totals, spec)
         write_batch(apply_cleaning(recoded, fills), batch_id, rows_dir)
         write_batch(spark.createDataFrame([totals]), batch_id, stats_dir)

@@ -66,20 +66,16 @@ def run_until_caught_up(stream: DataFrame, checkpoint_dir: str, writer: Callable
     return query
 
 
-def latest_versions(spark: SparkSession, sink_dir: str, keys: list[str]) -> DataFrame:
-    """The newest row of each key across all written micro-batches.
+def batch_rows(spark: SparkSession, sink_dir: str, batch_id: int) -> DataFrame:
+    """The rows of one micro-batch, from its first committed attempt."""
+    attempt = spark.read.parquet(f"{sink_dir}/_commits/{batch_id}-*").agg(F.min(ATTEMPT_COLUMN)).first()[0]
+    return spark.read.parquet(f"{sink_dir}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}")
 
-    A grouped max of (batch id, row) per key: partial maxima combine map-side, so no key's
-    history is gathered in one place.
-    """
-    versions = committed_rows(spark, sink_dir)
-    values = [c for c in versions.columns if c not in keys and c != BATCH_COLUMN]
-    newest = F.max(F.struct(F.col(BATCH_COLUMN), *[F.col(c) for c in values])).alias("v")
-    if keys:
-        out = versions.groupBy(*keys).agg(newest)
-    else:
-        out = versions.agg(newest)
-    return out.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+def newest_state(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The aggregate as the newest committed micro-batch left it; older batches are not read."""
+    newest = spark.read.parquet(f"{sink_dir}/_commits/*").agg(F.max(F.col(BATCH_COLUMN).cast("bigint"))).first()[0]
+    return batch_rows(spark, sink_dir, newest)
 
 
 def table_stream(spark: SparkSession, landing_dir: str, schema, files_per_trigger: int = 1) -> DataFrame:

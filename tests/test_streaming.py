@@ -5,11 +5,14 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tabstudy.operators import cleaning, profiling
+from tabstudy.plans import model_jobs, streaming_jobs
 from tabstudy.plans.clan import CLAN_SPEC
-from tabstudy.streaming import aggregates
+from tabstudy.streaming import aggregates, sinks
 from tabstudy.streaming import cleaning as stream_cleaning
 from tabstudy.streaming.sinks import table_stream
 
@@ -70,3 +73,36 @@ def test_versions_never_mix_and_uncommitted_writes_are_ignored(spark):
     # a write that stopped before its commit marker, as after a crash
     spark.range(100).write.parquet(f"{base}/version=99999999999999999999zzzzzzzz")
     assert read_latest(spark, base).count() == 5
+
+
+def test_a_killed_run_resumes_and_replaced_files_start_afresh(spark, small_dir, monkeypatch):
+    df = spark.read.parquet(f"{small_dir}/clan_snapshots.parquet")
+    folder = f"{spark.conf.get('spark.checkpoint.dir')}/stream-test/{uuid.uuid4().hex}"
+    df.repartition(4).write.parquet(f"{folder}/clan_snapshots.parquet")
+    commit, seen = sinks.commit_marker, []
+
+    def dies_in_the_third_batch(spark, marker_dir, **fields):
+        seen.append(fields["batch_id"])
+        if len(seen) == 3:
+            raise RuntimeError("stopped")
+        commit(spark, marker_dir, **fields)
+
+    monkeypatch.setattr(sinks, "commit_marker", dies_in_the_third_batch)
+    with pytest.raises(StreamingQueryException):
+        streaming_jobs.streaming_null_counts(spark, folder, files_per_batch=1)
+    got = {r.name: r.nulls for r in streaming_jobs.streaming_null_counts(spark, folder, files_per_batch=1).collect()}
+    assert seen == [0, 1, 2, 2, 3]
+    assert got == {r.name: r.nulls for r in profiling.null_counts(df).collect()}
+    streaming_jobs.streaming_null_counts(spark, folder, files_per_batch=1)
+    assert len(seen) == 5  # nothing new, nothing counted again
+    df.write.mode("append").parquet(f"{folder}/clan_snapshots.parquet")
+    twice = {r.name: r.nulls for r in streaming_jobs.streaming_null_counts(spark, folder).collect()}
+    assert twice == {name: 2 * n for name, n in got.items()}
+
+
+def test_streamed_scores_equal_batch_scores(spark, small_dir):
+    streamed = streaming_jobs.streaming_batch_score(spark, small_dir)
+    batch = model_jobs.clan_batch_score(spark, small_dir).select(streamed.columns)
+    rounded = [F.round(c, 6).alias(c) if c == "prediction" else F.col(c) for c in streamed.columns]
+    assert streamed.count() == batch.count()
+    assert streamed.select(rounded).exceptAll(batch.select(rounded)).count() == 0
