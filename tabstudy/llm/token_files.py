@@ -13,7 +13,7 @@ import re
 import sys
 from array import array
 from collections.abc import Iterator
-from itertools import chain, filterfalse
+from itertools import filterfalse
 from types import ModuleType
 
 import numpy as np
@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 # Ids per block, unless one document has more.
 BLOCK_IDS = 1 << 20
-# Different words whose ids a Python worker remembers from task to task (about 200 MB).
+# Different pieces of words whose ids a Python worker remembers from task to task (about 200 MB).
 WORD_CACHE = 1_200_000
 # Characters that are split into words at once.
-SPLIT_CHARS = 1 << 22
+SPLIT_CHARS = 1 << 21
 
 BLOCKS = ("part int, block int, before long, n_ids long, docs binary, sizes binary, ranking binary, "
           "control binary, data binary")
@@ -71,26 +71,20 @@ class TokenEncoder:
         if len(known) > WORD_CACHE:
             known.clear()
             known[""] = b""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list(filterfalse(known.__contains__, set().union(*split)))
-        # An unseen word is most often a seen one with other signs or capitals around it.
-        parts = [_letters_first(w) for w in new]
-        unseen = list(set(filterfalse(known.__contains__, chain.from_iterable(parts))))
+        pieces = [_pieces(t) for t in texts]
+        unseen = list(filterfalse(known.__contains__, set().union(*pieces)))
         known.update(zip(unseen, self._encode(unseen)))
-        joined = {w: known[head] + known[tail] for w, (head, tail) in zip(new, parts) if w not in known}
-        known.update(joined)
-        found = [b"".join(map(known.__getitem__, words)) for words in split]
-        for word in joined:  # cheap to join again, so only the parts take up memory
-            del known[word]
-        return found
-
-
-def _letters_first(word: str, cut=re.compile(r"[^\W\d_]+(?=[!-@\[-`{-~])")) -> tuple[str, str]:
-    """The word's leading letters, in lower case where that is plain ASCII, and the rest."""
-    if word.isascii() and "<|" not in word:
-        word = word.lower()
-    found = cut.match(word) if "<|" not in word else None
-    return (word[: found.end()], word[found.end():]) if found else (word, "")
+        return [b"".join(map(known.__getitem__, found)) for found in pieces]
+
+
+def _pieces(text: str, plain=re.compile(r"[a-z]+|[^ \n]+").findall,
+            other=re.compile(r"[^\W\d_]++(?=[ \n!-@\[-`{-~]|\Z)|[^ \n]+").findall) -> list[str]:
+    """The words of a text, the letters that one begins with apart from the rest of it.
+
+    The same letters then need encoding once, whatever signs or (in plain ASCII) capitals
+    come with them. Texts that may spell a special token keep their capitals.
+    """
+    return plain(text.lower()) if text.isascii() and "<|" not in text else other(text)
 
 
 def _length_table() -> np.ndarray:
