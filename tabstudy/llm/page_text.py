@@ -1,11 +1,11 @@
 """Main text of web pages, cleaned with a style tree of each site.
 
 The element trees of a host's pages are merged: elements with the same path of tags and
-classes are one node. A node whose inner structure and text hardly vary between pages is
-part of the template. Its importance is an entropy over the pages that have it, and
-branches of low importance are removed from every page. Markup that names its purpose
-(nav, footer, class="ad", article ...) decides without statistics, so pages of small sites
-are cleaned too.
+classes are one node, inside articles too. A node whose inner structure and text hardly vary
+between pages is part of the template. Its importance is an entropy over the pages that have
+it, and branches of low importance are removed from every page. An <article> or <main> tag
+only weighs in on the importance. Markup that names clutter (nav, footer, class="ad" ...)
+decides without statistics, so pages of small sites are cleaned too.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from html import unescape
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tabstudy.storage import checkpointed
 
@@ -43,7 +44,12 @@ TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*
 NAMES = re.compile(r"(?<![\w-])(class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-GAMMA = 0.9
+# Blocks of less importance, after weighting, are removed.
+LEAST = 0.3
+# Importance of elements on too few pages to compare.
+UNKNOWN = 0.5
+IN_ARTICLE = 2.0
+BESIDE_ARTICLE = 0.5
 
 
 def text_blocks(html: str) -> list[tuple[str, bool, str]]:
@@ -113,57 +119,63 @@ def text_blocks(html: str) -> list[tuple[str, bool, str]]:
     return blocks
 
 
-def page_nodes(blocks: list[tuple[str, bool, str]]) -> list[tuple[str, str, str]]:
-    """(path, structure, text) of every element path around the blocks outside articles."""
-    nodes: dict[str, tuple[list[str], list[str]]] = {}
-    for path, article, text in blocks:
-        if not article:
-            steps = path.split("/")
-            for depth in range(2, len(steps) + 1):
-                inner, texts = nodes.setdefault("/".join(steps[:depth]), ([], []))
-                inner.append("/".join(steps[depth: depth + 1]))
-                texts.append(text)
-    return [(path, "|".join(inner), " ".join(texts)) for path, (inner, texts) in nodes.items()]
-
+def digest(text: str) -> int:
+    """A signed 64-bit hash."""
+    return xxh64_intdigest(text) - (1 << 63)
 
-def main_text(blocks: list[tuple[str, bool, str]], template: set[str]) -> str:
-    """The article's blocks, or without an article all blocks outside template branches."""
-    if any(article for _, article, _ in blocks):
-        return " ".join(text for _, article, text in blocks if article)
 
-    def kept(path: str) -> bool:
+def page_nodes(blocks: list[tuple[str, bool, str]]) -> list[tuple[int, int]]:
+    """(path, structure and text) of every element path around the blocks, as hashes."""
+    nodes: dict[str, list[str]] = {}
+    for path, _, text in blocks:
         steps = path.split("/")
-        return all("/".join(steps[:depth]) not in template for depth in range(2, len(steps) + 1))
+        for depth in range(2, len(steps) + 1):
+            nodes.setdefault("/".join(steps[:depth]), []).append("/".join(steps[depth: depth + 1]) + ">" + text)
+    return [(digest(path), digest("\n".join(inner))) for path, inner in nodes.items()]
+
 
-    return " ".join(text for path, _, text in blocks if kept(path))
+def main_text(blocks: list[tuple[str, bool, str]], importance: dict[int, float]) -> str:
+    """The blocks that no branch of low importance holds.
+
+    A block counts as its least important element. Inside an article it weighs double. If
+    articles hold at least half of the page's remaining text, what stands beside them weighs
+    half, so it stays only where it is known to differ from page to page.
+    """
+    known: dict[str, float] = {}
+    for path in {path for path, *_ in blocks}:
+        steps = path.split("/")
+        known[path] = min((importance.get(digest("/".join(steps[:depth])), UNKNOWN) for depth in range(2, len(steps) + 1)),
+                          default=UNKNOWN)
+    kept = [(known[path], article, text) for path, article, text in blocks if known[path] * (IN_ARTICLE if article else 1) >= LEAST]
+    inside = sum(len(text) for _, article, text in kept if article)
+    if 2 * inside >= sum(len(text) for *_, text in kept):
+        kept = [block for block in kept if block[1] or block[0] * BESIDE_ARTICLE >= LEAST]
+    return " ".join(text for *_, text in kept)
 
 
-def template_branches(pages: DataFrame, url: str, html: str, least: float = 0.3, least_pages: int = 4) -> DataFrame:
-    """(host, path): branches of each host's style tree with an importance under ``least``.
+def style_tree(pages: DataFrame, url: str, html: str, least_pages: int = 4) -> DataFrame:
+    """(host, path, importance): the nodes of each host's style tree; paths are hashes.
 
-    With m different pages of a host having a node, the entropies of its inner structures
-    and of its texts are taken to base m: 0 if all pages agree, 1 if all differ. A node with
-    s structures has importance (1 - 0.9^s) * structure + 0.9^s * text. Repeated pages
-    count once, and nodes on fewer than ``least_pages`` pages are always kept.
+    With m different pages of a host having a node, its importance is the entropy of its
+    structures and texts to base m: 0 if all pages agree, 1 if all differ. Pages that differ
+    in named clutter only count once, and nodes on fewer than ``least_pages`` are left out.
     """
-    @F.pandas_udf("array<struct<path: string, inner: string, text: string>>")
-    def nodes(batch: pd.Series) -> pd.Series:
-        return batch.map(lambda h: [dict(zip(("path", "inner", "text"), n)) for n in page_nodes(text_blocks(h))])
-
-    found = pages.select(host(url).alias("host"), F.xxhash64(html).alias("page"), nodes(F.coalesce(html, F.lit(""))).alias("n"))
-    found = found.select("host", "page", F.explode("n").alias("n")).select("host", "page", "n.path", F.explode(F.array(
-        F.struct(F.lit("inner").alias("kind"), F.xxhash64("n.inner").alias("value")),
-        F.struct(F.lit("text").alias("kind"), F.xxhash64("n.text").alias("value")))).alias("f")).distinct()
-    counts = found.groupBy("host", "path", "f.kind", "f.value").agg(F.count(F.lit(1)).alias("n"))
-    by_kind = counts.groupBy("host", "path", "kind").agg(
-        F.sum("n").alias("pages"), F.count(F.lit(1)).alias("values"), F.sum(F.col("n") * F.log("n")).alias("nlogn"))
-    by_kind = by_kind.where(F.col("pages") >= max(2, least_pages)).withColumn(
-        "entropy", (F.log("pages") - F.col("nlogn") / F.col("pages")) / F.log("pages"))
-    both = by_kind.groupBy("host", "path").agg(*[
-        F.max(F.when(F.col("kind") == kind, F.col(value))).alias(name)
-        for kind, value, name in (("inner", "entropy", "structure"), ("inner", "values", "styles"), ("text", "entropy", "text"))])
-    share = F.pow(F.lit(GAMMA), "styles")
-    return both.where((1 - share) * F.col("structure") + share * F.col("text") < least).select("host", "path")
+    @F.pandas_udf("struct<page: long, paths: array<long>, inners: array<long>>")
+    def nodes(batch: pd.Series) -> pd.DataFrame:
+        found = []
+        for source in batch:
+            blocks = text_blocks(source)
+            of_page = page_nodes(blocks)
+            found.append((digest("\n".join(f"{path}>{text}" for path, _, text in blocks)), [n[0] for n in of_page], [n[1] for n in of_page]))
+        return pd.DataFrame(found, columns=["page", "paths", "inners"])
+
+    found = pages.select(host(url).alias("host"), nodes(F.coalesce(html, F.lit(""))).alias("n"))
+    found = found.select("host", "n.page", F.explode(F.arrays_zip("n.paths", "n.inners")).alias("n"))
+    found = found.select("host", "page", F.col("n.paths").alias("path"), F.col("n.inners").alias("inner")).distinct()
+    counts = found.groupBy("host", "path", "inner").agg(F.count(F.lit(1)).alias("n"))
+    by_path = counts.groupBy("host", "path").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("nlogn"))
+    return by_path.where(F.col("pages") >= max(2, least_pages)).select(
+        "host", "path", (1 - F.col("nlogn") / F.col("pages") / F.log("pages")).alias("importance"))
 
 
 def host(url: str):
@@ -171,8 +183,8 @@ def host(url: str):
     return F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
 
 
-# Template branches of all hosts that are broadcast at once, in characters.
-BROADCAST_CHARS = 16_000_000
+# Nodes of all hosts' style trees that are broadcast at once.
+BROADCAST_NODES = 1_000_000
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", text: str = "text") -> DataFrame:
@@ -181,15 +193,17 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", te
     NULL, empty and text-free pages give ''. Pages without a host are one site. White space
     within a block is one space; nothing is capped. Equal pages give equal text.
     """
-    branches = checkpointed(template_branches(pages, url, html))
-    sites = branches.groupBy("host").agg(F.collect_list("path").alias("__template")).withColumnRenamed("host", "__host")
-    if (branches.agg(F.sum(F.length("path") + F.length("host"))).first()[0] or 0) <= BROADCAST_CHARS:
+    tree = checkpointed(style_tree(pages, url, html))
+    sites = tree.groupBy("host").agg(F.collect_list(F.struct("path", "importance")).alias("__nodes")).withColumnRenamed("host", "__host")
+    if tree.count() <= BROADCAST_NODES:
         sites = F.broadcast(sites)
 
     @F.pandas_udf("string")
-    def extracted(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for sources, templates in batches:
-            yield pd.Series([main_text(text_blocks(h), set() if t is None else set(t)) for h, t in zip(sources, templates)], dtype=object)
+    def extracted(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for sources, paths, values in batches:
+            yield pd.Series([main_text(text_blocks(h), {} if p is None else dict(zip(p.tolist(), v.tolist())))
+                             for h, p, v in zip(sources, paths, values)], dtype=object)
 
     joined = pages.withColumn("__of", host(url)).join(sites, F.col("__of") == F.col("__host"), "left")
-    return joined.withColumn(text, extracted(F.coalesce(html, F.lit("")), "__template")).drop("__of", "__host", "__template")
+    return joined.withColumn(text, extracted(F.coalesce(html, F.lit("")), "__nodes.path", "__nodes.importance")).drop(
+        "__of", "__host", "__nodes")

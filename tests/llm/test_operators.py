@@ -252,6 +252,22 @@ def test_main_text_of_plain_and_templated_sites(spark):
     assert page_text.extract_main_text(frame.limit(0)).count() == 0
 
 
+def texts_of_site(spark, sources):
+    frame = spark.createDataFrame([(f"http://s.org/{i}", i, h) for i, h in enumerate(sources)], "url string, i int, html string")
+    return [r["text"] for r in page_text.extract_main_text(frame).orderBy("i").collect()]
+
+
+def test_articles_are_cleaned_and_do_not_hide_the_page(spark):
+    rng = random.Random(4)
+    bodies = [" ".join(words(rng, 30)) for _ in range(6)]
+    inside = [f"<h1>{b.split()[0]} {i}</h1><article><p>{b}</p><div class=end>Read on at our site</div></article><div class=low>(c) us</div>"
+              for i, b in enumerate(bodies)]
+    assert texts_of_site(spark, inside) == [f"{b.split()[0]} {i} {b}" for i, b in enumerate(bodies)]
+    cards = [f"<div class=text><p>{b}</p></div><article class=card>See this</article><article class=card>And that</article>" for b in bodies]
+    assert texts_of_site(spark, cards) == bodies
+    assert texts_of_site(spark, cards[:1]) == [f"{bodies[0]} See this And that"]
+
+
 def test_preferences_share_the_longest_prefix(spark):
     # Made-up chat turns.
     schema = "pair_id long, turn long, role string, text string, extra int"
