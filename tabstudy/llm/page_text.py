@@ -5,7 +5,8 @@ classes are one node, inside articles too. A node whose inner structure and text
 between pages is part of the template. Its importance is an entropy over the pages that have
 it, and branches of low importance are removed from every page. An <article> or <main> tag
 only weighs in on the importance. Markup that names clutter (nav, footer, class="ad" ...)
-decides without statistics, so pages of small sites are cleaned too.
+decides without statistics, so pages of small sites are cleaned too; a name that only has
+such a word in it (class="notice-period") weighs in as well.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
           "img", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt",
           "u", "var", "wbr"}
 CLUTTER_TAGS = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
-# Words in class, id and role that name clutter.
+# Classes and roles, outside articles also ids, that name clutter.
 CLUTTER = {"ad", "ads", "advert", "advertisement", "adverts", "advertising", "alert", "banner", "breadcrumb", "breadcrumbs",
            "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "dialog", "discussion",
            "disqus", "footer", "gdpr", "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
@@ -50,22 +51,25 @@ LEAST = 0.3
 UNKNOWN = 0.5
 IN_ARTICLE = 2.0
 BESIDE_ARTICLE = 0.5
+CLUTTER_WORD = 0.5
 
 
-def text_blocks(html: str) -> list[tuple[str, bool, str]]:
-    """(path, in the article, text) of each block in page order, without named clutter.
+def text_blocks(html: str) -> list[tuple[str, bool, bool, str]]:
+    """(path, in an article, clutter word, text) of each block in page order, without named clutter.
 
-    The path joins the tags and classes of the elements around the block. Broken markup
-    is read leniently: a missing end tag ends with its parent, an unknown one is ignored.
+    The path joins the tags and classes of the elements around the block. The third is True
+    if a name around it has a word for clutter among others. No name makes an article itself
+    clutter. Broken markup is read leniently: a missing end tag ends with its parent, an
+    unknown one is ignored.
     """
-    blocks: list[tuple[str, bool, str]] = []
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, path, clutter, article
+    blocks: list[tuple[str, bool, bool, str]] = []
+    stack: list[tuple[str, str, bool, bool, bool]] = [("", "", False, False, False)]  # tag, path, clutter, article, clutter word
     parts: list[str] = []
 
     def flush() -> None:
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            blocks.append((stack[-1][1], stack[-1][3], text))
+            blocks.append((stack[-1][1], stack[-1][3], stack[-1][4], text))
         parts.clear()
 
     at = 0
@@ -103,18 +107,23 @@ def text_blocks(html: str) -> list[tuple[str, bool, str]]:
                         del stack[depth:]
         if tag in VOID:
             continue
-        _, path, clutter, article = stack[-1]
-        named = " ".join(a or b or c for _, a, b, c in NAMES.findall(token[3])) if "=" in token[3] else ""
-        words = {w.lower() for w in WORDS.findall(named)}
-        if not article:
-            clutter = clutter or tag == "header" or "header" in words
-        clutter = clutter or tag in CLUTTER_TAGS or not words.isdisjoint(CLUTTER) and tag not in ("html", "body")
-        article = article or tag in ("article", "main") or "main" in words and "role" in token[3] or "articleBody" in named
+        _, path, clutter, article, worded = stack[-1]
+        names = [(name.lower(), a or b or c) for name, a, b, c in NAMES.findall(token[3])] if "=" in token[3] else []
+        named = " ".join(value for _, value in names)
+        clutter = clutter or tag in CLUTTER_TAGS or tag == "header" and not article
+        if tag in ("article", "main") or ("role", "main") in names or "articleBody" in named:
+            worded = worded and article
+            article = True
+        elif names and tag not in ("html", "body"):
+            clutter_names = CLUTTER if article else CLUTTER | {"header"}
+            whole = " ".join(value for name, value in names if name != "id" or not article).lower().split()
+            clutter = clutter or not clutter_names.isdisjoint(whole)
+            worded = worded or tag not in INLINE and any(w.lower() in clutter_names for w in WORDS.findall(named))
         if tag not in INLINE:
             path = f"{path}/{tag}" + "".join(f".{w}" for w in sorted(named.split()))
         elif clutter and not stack[-1][2]:
             flush()  # what comes before inline clutter keeps its own block
-        stack.append((tag, path, clutter, article))
+        stack.append((tag, path, clutter, article, worded))
     flush()
     return blocks
 
@@ -124,29 +133,32 @@ def digest(text: str) -> int:
     return xxh64_intdigest(text) - (1 << 63)
 
 
-def page_nodes(blocks: list[tuple[str, bool, str]]) -> list[tuple[int, int]]:
+def page_nodes(blocks: list[tuple[str, bool, bool, str]]) -> list[tuple[int, int]]:
     """(path, structure and text) of every element path around the blocks, as hashes."""
     nodes: dict[str, list[str]] = {}
-    for path, _, text in blocks:
+    for path, _, _, text in blocks:
         steps = path.split("/")
         for depth in range(2, len(steps) + 1):
             nodes.setdefault("/".join(steps[:depth]), []).append("/".join(steps[depth: depth + 1]) + ">" + text)
     return [(digest(path), digest("\n".join(inner))) for path, inner in nodes.items()]
 
 
-def main_text(blocks: list[tuple[str, bool, str]], importance: dict[int, float]) -> str:
+def main_text(blocks: list[tuple[str, bool, bool, str]], importance: dict[int, float]) -> str:
     """The blocks that no branch of low importance holds.
 
-    A block counts as its least important element. Inside an article it weighs double. If
+    A block counts as its least important element. Inside an article it weighs double, and
+    half where a name around it has a word for clutter. If
     articles hold at least half of the page's remaining text, what stands beside them weighs
-    half, so it stays only where it is known to differ from page to page.
+    half again, so it stays only where it is known to differ from page to page.
     """
     known: dict[str, float] = {}
     for path in {path for path, *_ in blocks}:
         steps = path.split("/")
         known[path] = min((importance.get(digest("/".join(steps[:depth])), UNKNOWN) for depth in range(2, len(steps) + 1)),
                           default=UNKNOWN)
-    kept = [(known[path], article, text) for path, article, text in blocks if known[path] * (IN_ARTICLE if article else 1) >= LEAST]
+    kept = [(known[path] * (IN_ARTICLE if article else 1) * (CLUTTER_WORD if worded else 1), article, text)
+            for path, article, worded, text in blocks]
+    kept = [block for block in kept if block[0] >= LEAST]
     inside = sum(len(text) for _, article, text in kept if article)
     if 2 * inside >= sum(len(text) for *_, text in kept):
         kept = [block for block in kept if block[1] or block[0] * BESIDE_ARTICLE >= LEAST]
@@ -166,7 +178,7 @@ def style_tree(pages: DataFrame, url: str, html: str, least_pages: int = 4) -> D
         for source in batch:
             blocks = text_blocks(source)
             of_page = page_nodes(blocks)
-            found.append((digest("\n".join(f"{path}>{text}" for path, _, text in blocks)), [n[0] for n in of_page], [n[1] for n in of_page]))
+            found.append((digest("\n".join(f"{path}>{text}" for path, _, _, text in blocks)), [n[0] for n in of_page], [n[1] for n in of_page]))
         return pd.DataFrame(found, columns=["page", "paths", "inners"])
 
     found = pages.select(host(url).alias("host"), nodes(F.coalesce(html, F.lit(""))).alias("n"))

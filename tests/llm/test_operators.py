@@ -268,6 +268,20 @@ def test_articles_are_cleaned_and_do_not_hide_the_page(spark):
     assert texts_of_site(spark, cards[:1]) == [f"{bodies[0]} See this And that"]
 
 
+def test_one_word_of_a_name_does_not_remove_text():
+    def text(source):
+        return page_text.main_text(page_text.text_blocks(source), {})
+
+    inside = ("<section id=discussion>a</section><section id='related-work'>b</section><h2 id=search-results>c</h2>"
+              "<p class=notice-period>d</p><div class='box comments'>no</div><p class=ad>no</p>")
+    assert text(f"<article class='post comments-open'>{inside}</article>") == "a b c d"
+    assert text(f"<div class=content-sidebar-wrap><main id=search>{inside}</main><div id=sidebar>no</div></div>") == "a b c d"
+    assert text("<div>a</div><div id=comments>no</div><div class=site-footer>no</div>") == "a"
+    blocks = page_text.text_blocks("<article><p>a</p><div class=share-box>b</div></article>")
+    path = page_text.digest(blocks[1][0])
+    assert page_text.main_text(blocks, {path: 0.2}) == "a" and page_text.main_text(blocks, {path: 0.4}) == "a b"
+
+
 def test_preferences_share_the_longest_prefix(spark):
     # Made-up chat turns.
     schema = "pair_id long, turn long, role string, text string, extra int"
