@@ -43,6 +43,7 @@ BLOCKS_IN_P = {"address", "article", "aside", "blockquote", "div", "dl", "fields
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)", re.S)
 NAMES = re.compile(r"(?<![\w-])(class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NUMBERS = re.compile(r"\d+")
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Blocks of less importance, after weighting, are removed.
@@ -57,7 +58,8 @@ CLUTTER_WORD = 0.5
 def text_blocks(html: str) -> list[tuple[str, bool, bool, str]]:
     """(path, in an article, clutter word, text) of each block in page order, without named clutter.
 
-    The path joins the tags and classes of the elements around the block. The third is True
+    The path joins the tags and classes of the elements around the block; numbers in classes
+    (post-123) are left out, since they tell pages apart and not elements. The third is True
     if a name around it has a word for clutter among others. No name makes an article itself
     clutter. Broken markup is read leniently: a missing end tag ends with its parent, an
     unknown one is ignored.
@@ -120,7 +122,8 @@ def text_blocks(html: str) -> list[tuple[str, bool, bool, str]]:
             clutter = clutter or not clutter_names.isdisjoint(whole)
             worded = worded or tag not in INLINE and any(w.lower() in clutter_names for w in WORDS.findall(named))
         if tag not in INLINE:
-            path = f"{path}/{tag}" + "".join(f".{w}" for w in sorted(named.split()))
+            classes = {NUMBERS.sub("0", w) for name, value in names if name == "class" for w in value.split()}
+            path = f"{path}/{tag}" + "".join(f".{w}" for w in sorted(classes))
         elif clutter and not stack[-1][2]:
             flush()  # what comes before inline clutter keeps its own block
         stack.append((tag, path, clutter, article, worded))

@@ -268,6 +268,13 @@ def test_articles_are_cleaned_and_do_not_hide_the_page(spark):
     assert texts_of_site(spark, cards[:1]) == [f"{bodies[0]} See this And that"]
 
 
+def test_pages_with_wrappers_of_their_own_share_one_tree(spark):
+    rng = random.Random(6)
+    bodies = [" ".join(words(rng, 30)) for _ in range(6)]
+    assert texts_of_site(spark, [f"<div id='post-{i}'><p>{b}</p><div class=low>Read on</div></div>" for i, b in enumerate(bodies)]) == bodies
+    assert texts_of_site(spark, [f"<div class='post post-{i}'><p>{b}</p><div id=x{i}>Read on</div></div>" for i, b in enumerate(bodies)]) == bodies
+
+
 def test_one_word_of_a_name_does_not_remove_text():
     def text(source):
         return page_text.main_text(page_text.text_blocks(source), {})
