@@ -23,6 +23,8 @@ MIN_EQUAL = 0.8
 # Characters of benchmark text that are sent to every task at once; more go in further passes.
 BLOCK_CHARS = 32_000_000
 WORD_CACHE = 500_000
+# Seed hits that are held before equal alignments are merged; repeated words hit in many places.
+HIT_ROWS = 4_000_000
 
 _FILTER_BITS = 22
 
@@ -80,10 +82,10 @@ class SeedIndex:
         hashes, owners, places = [], [], []
         for owner, own in enumerate(self.codes):
             for mask in MASKS:
-                found, at = np.unique(seed_hashes(own, mask), return_index=True)
+                found = seed_hashes(own, mask)
                 hashes.append(found)
                 owners.append(np.full(len(found), owner))
-                places.append(at)
+                places.append(np.arange(len(found)))
         joined = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
         order = np.argsort(joined, kind="stable")
         self.hashes = joined[order]
@@ -98,8 +100,11 @@ class SeedIndex:
             at = np.nonzero(filled[seeds >> np.uint64(64 - _FILTER_BITS)])[0]
             low = np.searchsorted(self.hashes, seeds[at], "left")
             many = np.searchsorted(self.hashes, seeds[at], "right") - low
-            row = np.repeat(low - np.concatenate(([0], np.cumsum(many)[:-1])), many) + np.arange(many.sum())
-            found.append(np.column_stack([self.owners[row], np.repeat(at, many) - self.places[row]]))
+            total = np.cumsum(many)
+            cuts = np.searchsorted(total, np.arange(HIT_ROWS, many.sum(), HIT_ROWS))
+            for at, low, many in zip(*(np.split(x, cuts) for x in (at, low, many))):
+                row = np.repeat(low - np.concatenate(([0], np.cumsum(many)[:-1])), many) + np.arange(many.sum())
+                found.append(np.unique(np.column_stack([self.owners[row], np.repeat(at, many) - self.places[row]]), axis=0))
         return np.unique(np.concatenate(found), axis=0)
 
     def overlaps(self, texts: list[str], words: WordCodes) -> list[list[dict]]:

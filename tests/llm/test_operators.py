@@ -95,6 +95,17 @@ def test_seeds_hit_every_allowed_pattern_of_substitutions():
                        for mask in decontamination.MASKS for start in range(length - len(mask) + 1)), at
 
 
+@pytest.mark.parametrize("hit_rows", [3, 4_000_000])
+def test_overlaps_are_found_where_an_item_repeats_a_phrase(hit_rows, monkeypatch):
+    monkeypatch.setattr(decontamination, "HIT_ROWS", hit_rows)
+    item = [f"w{i}" for i in range(60)]
+    item[30:36] = item[5:11]
+    copy = [*item[30:36], "other", "words", *item[38:43]]
+    index = decontamination.SeedIndex([(7, " ".join(item)), (8, "la " * 50)])
+    found = index.overlaps([" ".join(["x", *copy, "y"]), "la " * 200, "z"], decontamination.WordCodes())
+    assert found == [[{"item_id": 7, "start": 1, "words": 13, "equal": 11}], [{"item_id": 8, "start": 0, "words": 50, "equal": 50}], []]
+
+
 def test_contaminated_documents_are_found_and_clean_ones_left(spark, docs):
     rng = random.Random(2)
     items = [words(rng, n) for n in (20, 40, 13)]
