@@ -9,19 +9,23 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabstudy.storage import checkpointed
+
 # 1: the word counts, 0: it may differ. Together they hit every overlap of 13 words with up
 # to 2 substitutions, of 15 with up to 3 and of 20 with up to 4.
 MASKS = ("111111", "1110111", "11011011", "110110101")
 MIN_WORDS = 13
 MIN_EQUAL = 0.8
 # Characters of benchmark text that are sent to every task at once; more go in further passes.
-BLOCK_CHARS = 32_000_000
+# Their seeds take about 16 bytes a character in the driver and in each task.
+BLOCK_CHARS = 8_000_000
 WORD_CACHE = 500_000
 # Seed hits that are held before equal alignments are merged; repeated words hit in many places.
 HIT_ROWS = 4_000_000
@@ -134,7 +138,18 @@ class SeedIndex:
         return [sorted(found.values(), key=lambda x: (x["item_id"], x["start"])) for found in out]
 
 
-def _overlaps(index: SeedIndex, text: str) -> Column:
+def _blocks(benchmark: DataFrame) -> list[DataFrame]:
+    """The benchmark's (id, text) in blocks of about ``BLOCK_CHARS`` characters at most."""
+    items = benchmark.where(F.length("text") > 0).select(F.coalesce(F.col("item_id").cast("long"), F.lit(-1)).alias("id"), "text")
+    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = math.ceil(chars / BLOCK_CHARS) or 1
+    return [items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block) for block in range(blocks)]
+
+
+def _overlaps(block: DataFrame, text: str) -> Column:
+    """A column over documents: their overlaps with the block's items, as (item_id, start, words, equal)."""
+    index = SeedIndex(sorted((r["id"], r["text"]) for r in block.collect()))
+
     @F.pandas_udf("array<struct<item_id: long, start: int, words: int, equal: int>>")
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         words = WordCodes()
@@ -144,31 +159,28 @@ def _overlaps(index: SeedIndex, text: str) -> Column:
     return found(F.coalesce(F.col(text), F.lit("")))
 
 
-def benchmark_overlaps(benchmark: DataFrame, text: str = "text", item_col: str = "item_id", item_text: str = "text") -> Column:
-    """A column over documents: their overlaps with benchmark items, as (item_id, start, words, equal).
+def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, item_id, start, words, equal): one row for each document and item that overlap.
 
     An overlap is a run of at least 13 words (or the whole item, if it is shorter) of which
     80 % equal the item's words in the same places; ``start`` counts the document's words.
     Items of fewer than six words, empty or NULL ones can't be told from chance and match
     nothing; NULL item ids are reported as -1. Equal items are all reported. The benchmark
-    is read in blocks of bounded size, and each block is compared with every document.
+    is read in blocks of bounded size, and each block is compared with every document. Of
+    several blocks, each one's overlaps are written before the next is read.
     """
-    items = benchmark.where(F.length(item_text) > 0).select(
-        F.coalesce(F.col(item_col).cast("long"), F.lit(-1)).alias("id"), F.col(item_text).alias("text"))
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = math.ceil(chars / BLOCK_CHARS) or 1
-    found = []
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
-        found.append(_overlaps(SeedIndex(sorted((r["id"], r["text"]) for r in rows)), text))
-    return F.concat(*found) if blocks > 1 else found[0]
+    def found(block: DataFrame) -> DataFrame:
+        return docs.select(id_col, F.explode(_overlaps(block, text_col)).alias("o")).select(id_col, "o.*")
 
-
-def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, item_id, start, words, equal): one row for each document and item that overlap."""
-    return docs.select(id_col, F.explode(benchmark_overlaps(benchmark, text_col)).alias("o")).select(id_col, "o.*")
+    blocks = _blocks(benchmark)
+    return found(blocks[0]) if len(blocks) == 1 else reduce(DataFrame.unionAll, [checkpointed(found(block)) for block in blocks])
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents that overlap with no benchmark item; empty and NULL texts stay."""
-    return docs.where(F.size(benchmark_overlaps(benchmark, text_col)) == 0)
+    blocks = _blocks(benchmark)
+    if len(blocks) == 1:
+        return docs.where(F.size(_overlaps(blocks[0], text_col)) == 0)
+    digest = F.md5(F.col(text_col))
+    found = [checkpointed(docs.where(F.size(_overlaps(block, text_col)) > 0).select(digest.alias("__digest")).distinct()) for block in blocks]
+    return docs.join(reduce(DataFrame.unionAll, found), digest == F.col("__digest"), "left_anti")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gc
 import itertools
 import os
 import random
 import re
+import weakref
 import zlib
 
 import numpy as np
@@ -123,6 +125,29 @@ def test_contaminated_documents_are_found_and_clean_ones_left(spark, docs):
     assert decontamination.drop_contaminated(docs, bench.limit(0)).count() == docs.count()
 
 
+def test_benchmark_blocks_are_held_one_at_a_time(spark, docs, monkeypatch):
+    rng = random.Random(3)
+    items = [" ".join(words(rng, 20)) for _ in range(12)]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    more = docs.union(spark.createDataFrame([(1000 + i, f"pre {t} post", None, None, None) for i, t in enumerate(items)], DOCS))
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", sum(map(len, items)) // 3 + 1)
+    made, most = weakref.WeakSet(), []
+
+    class Counted(decontamination.SeedIndex):
+        def __init__(self, rows):
+            gc.collect()
+            made.add(self)
+            most.append(len(made))
+            super().__init__(rows)
+
+    monkeypatch.setattr(decontamination, "SeedIndex", Counted)
+    found = decontamination.contaminated(more, bench)
+    assert {(r["doc_id"], r["item_id"], r["words"]) for r in found.collect()} == {(1000 + i, i, 20) for i in range(12)}
+    kept = decontamination.drop_contaminated(more, bench)
+    assert kept.columns == docs.columns and sorted(map(str, kept.collect())) == sorted(map(str, docs.collect()))
+    assert len(most) == 6 and max(most) == 1
+
+
 def test_budgets_are_filled_exactly():
     rng = np.random.default_rng(3)
     for _ in range(60):
