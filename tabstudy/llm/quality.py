@@ -112,19 +112,16 @@ def fit_attention(bags: list[np.ndarray], labels: np.ndarray, weight: np.ndarray
     return model
 
 
-def fit_quality(sample: DataFrame, passages_each: int = 64) -> AttentionModel | None:
+def fit_quality(sample: DataFrame) -> AttentionModel | None:
     """Fit to a bounded sample (text, label, weight), or None without any labelled row.
 
-    The sample's encoded passages reach Spark's driver. Of a sampled text with more than
-    ``passages_each`` passages, that many evenly spaced ones are learned from; scoring
-    always reads all.
+    All encoded passages of the sample reach Spark's driver, about 1 kB for each hundred words.
     """
     table = _class_table()
 
     @F.pandas_udf("binary")
     def encoded(texts: pd.Series) -> pd.Series:
-        found = (passages(t, table) for t in texts)
-        return pd.Series([p[np.linspace(0, len(p) - 1, min(len(p), passages_each)).astype(int)].tobytes() for p in found])
+        return pd.Series([passages(t, table).tobytes() for t in texts])
 
     rows = sample.select("label", "weight", encoded(F.encode("text", "UTF-8")).alias("bag")).collect()
     if not rows:

@@ -325,6 +325,13 @@ def test_one_word_of_a_name_does_not_remove_text():
     assert page_text.main_text(blocks, {path: 0.2}) == "a" and page_text.main_text(blocks, {path: 0.4}) == "a b"
 
 
+def test_quality_learns_from_every_passage(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr(quality, "fit_attention", lambda bags, *_: learned.extend(map(len, bags)))
+    quality.fit_quality(spark.createDataFrame([("word " * 20_000, 1, 1.0), ("a b", 0, 1.0)], "text string, label int, weight double"))
+    assert learned == [1, 200]
+
+
 def test_preferences_share_the_longest_prefix(spark):
     # Made-up chat turns.
     schema = "pair_id long, turn long, role string, text string, extra int"
