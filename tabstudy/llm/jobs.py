@@ -143,8 +143,8 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The training mix: each document as often as its source's word budget takes it."""
     columns = docs.columns
     sized = docs.withColumn("__size", mixing.word_count("text"))
-    taken = mixing.mix_sources(sized, MIX_PATTERN, MIX_SCALE, MIX_REPEATS, "__size").where(F.col("times") > 0)
-    return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("times")))).select(*columns)
+    taken = mixing.mix_sources(sized, MIX_PATTERN, MIX_SCALE, MIX_REPEATS, "__size", prefix="__").where(F.col("__times") > 0)
+    return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__times")))).select(*columns)
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -23,8 +23,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     share = {y: min(1.0, per_class / n) for y, n in counts.items()}
     kept = F.when(F.col("label") == 1, F.lit(share.get(1, 0.0))).otherwise(F.lit(share.get(0, 0.0)))
     chosen = known.where(unit_hash(seed, "__id") < kept).withColumn("weight", F.try_divide(F.lit(1.0), kept))
-    return docs.join(F.broadcast(chosen), F.col(id_col) == F.col("__id")).select(
-        F.coalesce(F.col(text_col), F.lit("")).alias("text"), "label", "weight")
+    texts = docs.select(F.col(id_col).alias("__doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    return texts.join(F.broadcast(chosen), F.col("__doc") == F.col("__id")).select("text", "label", "weight")
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, prior: np.ndarray,

@@ -83,9 +83,11 @@ def fill_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndar
 
 
 def mix_sources(docs: DataFrame, pattern: tuple[float, ...], scale: float, most: int, size: str, source: str = "source",
-                key: str = "doc_id", seed: int = 0) -> DataFrame:
+                key: str = "doc_id", seed: int = 0, prefix: str = "") -> DataFrame:
     """Add source_size, target and ``times``: how often the mix takes each document.
 
+    Their names begin with ``prefix``; a column of ``docs`` with such a name is replaced.
+
     ``size`` is a column of non-negative whole numbers. The sources, by code point with NULL
     last, weigh ``pattern`` over and over and share ``scale`` times all words; a source is
     taken ``most`` times at most (see ``share_budget``), and so is each document. One row a
@@ -107,11 +109,13 @@ def mix_sources(docs: DataFrame, pattern: tuple[float, ...], scale: float, most:
         group = group.sort_values(size)
         left = 0 if whole[name] == most else round(targets[name] - whole[name] * sizes[name])
         take = fill_budget(group[size].to_numpy(np.int64), group["n"].to_numpy(np.int64), left)
-        return group.assign(source_size=sizes[name], target=targets[name], whole=whole[name],
-                            take=take if left else 0).drop(columns="n")
+        return group.assign(__source_size=sizes[name], __target=targets[name], __whole=whole[name],
+                            __take=take if left else 0).drop(columns="n")
 
     plan = lengths.groupBy("__source").applyInPandas(
-        planned, f"__source string, `{size}` long, source_size long, target double, whole int, take long")
+        planned, f"__source string, `{size}` long, __source_size long, __target double, __whole int, __take long")
     placed = ranked(sized, ["__source", size], "__hash", [key], "__rank", "__of", per_group=checkpointed(plan))
-    return placed.withColumn("times", F.col("whole") + (F.col("__rank") < F.col("take")).cast("int")).drop(
-        "__source", "__hash", "__rank", "__of", "whole", "take")
+    return placed.withColumns({
+        f"{prefix}source_size": F.col("__source_size"), f"{prefix}target": F.col("__target"),
+        f"{prefix}times": F.col("__whole") + (F.col("__rank") < F.col("__take")).cast("int"),
+    }).select(*dict.fromkeys([*docs.columns, *(prefix + c for c in ("source_size", "target", "times"))]))

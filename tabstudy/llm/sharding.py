@@ -10,7 +10,8 @@ from tabstudy.storage import checkpointed
 
 
 def interleaved_shards(rows: DataFrame, shards: int, source: str, key: str, seed: int = 0) -> DataFrame:
-    """Add ``shard`` (0 to shards-1) and ``slot`` (0, 1, ... within the shard) to each row.
+    """Add ``shard`` (0 to shards-1) and ``slot`` (0, 1, ... within the shard) to each row,
+    in place of columns with these names.
 
     Rows are shuffled by a seeded hash of ``key`` and ranked within their source. A row's
     rank as a fraction of its source's rows orders the whole corpus, so every stretch of
@@ -22,7 +23,7 @@ def interleaved_shards(rows: DataFrame, shards: int, source: str, key: str, seed
     stay empty. Pass the key, the source and what you need beside them: rows move three
     times, so join wide columns afterwards.
     """
-    columns = rows.columns
+    columns = [c for c in rows.columns if c not in ("shard", "slot")]
     held = checkpointed(rows.select(
         *columns, non_null_key(source).alias("__source"), unit_hash(seed, key).alias("__shuffled")))
     ties = [key, *(c for c in columns if c != key)]

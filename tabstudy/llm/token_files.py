@@ -9,8 +9,10 @@ Spark commits them whole, on any storage, however often a task is retried.
 
 from __future__ import annotations
 
+import os
 import re
 import sys
+import unicodedata
 from array import array
 from collections.abc import Iterator
 from itertools import filterfalse
@@ -23,10 +25,13 @@ from pyspark.sql import functions as F
 
 # Ids per block, unless one document has more.
 BLOCK_IDS = 1 << 20
-# Different pieces of words whose ids a Python worker remembers from task to task (about 200 MB).
-WORD_CACHE = 1_200_000
-# Characters that are split into words at once.
-SPLIT_CHARS = 1 << 21
+# Pieces of words whose ids a Python worker remembers from task to task, and the longest of
+# them in characters: about 75 MB.
+WORD_CACHE = 500_000
+LONGEST_KEPT = 40
+# Characters that are split into words at once, and words that are encoded in one call.
+SPLIT_CHARS = 1 << 20
+WORDS_PER_CALL = 500
 
 BLOCKS = ("part int, block int, before long, n_ids long, docs binary, sizes binary, ranking binary, "
           "control binary, data binary")
@@ -40,20 +45,27 @@ def _worker_state() -> dict:
 class TokenEncoder:
     """Encodes texts with a tokenizer file, remembering words it has seen.
 
-    ``by_word`` is for tokenizers that drop white space, lower-case and never join letters
-    with signs or words with each other: then a text's ids are those of its words, and each
-    different word is encoded once. For others, set it to False to encode every text as one.
+    ``by_word`` is for tokenizers that compose characters (NFC), lower-case, drop white space
+    and never join letters with signs or words with each other: then a text's ids are those
+    of its words, and a common word is encoded once. For others, set it to False to encode
+    every text as one. Memory is bounded whatever the texts hold: long words are not kept,
+    and a full cache keeps only words that came up again.
     """
 
     def __init__(self, path: str, kind: str = "<u4", by_word: bool = True) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks use the cores already
         from tokenizers import Tokenizer
 
         self.kind = {"<u2": "H", "<u4": "I"}[kind]
         self.by_word = by_word
         state = _worker_state()
         if (path, kind) not in state:
-            state[path, kind] = Tokenizer.from_file(path), {"": b""}
-        self.tokenizer, self.known = state[path, kind]
+            tokenizer = Tokenizer.from_file(path)
+            vocabulary = tokenizer.get_vocab()
+            ends = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+            ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+            state[path, kind] = tokenizer, ends, {}, set()
+        self.tokenizer, self.ends, self.known, self.again = state[path, kind]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array(self.kind, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -69,22 +81,47 @@ class TokenEncoder:
     def _encode_words(self, texts: list[str]) -> list[bytes]:
         known = self.known
         if len(known) > WORD_CACHE:
+            kept = {w: known[w] for w in self.again} if len(self.again) < WORD_CACHE // 2 else {}
             known.clear()
-            known[""] = b""
+            known.update(kept)
+            self.again.clear()
         pieces = [_pieces(t) for t in texts]
-        unseen = list(filterfalse(known.__contains__, set().union(*pieces)))
-        known.update(zip(unseen, self._encode(unseen)))
-        return [b"".join(map(known.__getitem__, found)) for found in pieces]
-
-
-def _pieces(text: str, plain=re.compile(r"[a-z]+|[^ \n]+").findall,
-            other=re.compile(r"[^\W\d_]++(?=[ \n!-@\[-`{-~]|\Z)|[^ \n]+").findall) -> list[str]:
+        words = set().union(*pieces)
+        unseen = list(filterfalse(known.__contains__, words))
+        for start in range(0, len(unseen), WORDS_PER_CALL):
+            self._learn(unseen[start : start + WORDS_PER_CALL])
+        found = [b"".join(map(known.__getitem__, p)) for p in pieces]
+        self.again.update(words.difference(unseen))
+        for word in unseen:
+            if len(word) > LONGEST_KEPT:
+                del known[word]
+        return found
+
+    def _learn(self, words: list[str]) -> None:
+        """Add the ids of new words; those of letters only are encoded as one text, cut at word ends."""
+        plain = [w for w in words if w.isalpha() and "İ" not in w]
+        joined, = self._encode([" ".join(plain)])
+        ends = np.flatnonzero(self.ends[np.frombuffer(joined, self.kind)]) + 1
+        if len(ends) == len(plain):
+            at = [0, *(ends * array(self.kind).itemsize).tolist()]
+            self.known.update(zip(plain, map(joined.__getitem__, map(slice, at, at[1:]))))
+            words = [w for w in words if w not in self.known]
+        self.known.update(zip(words, self._encode(words)))
+
+
+def _pieces(text: str, plain=re.compile(r"[a-z]+|[^ \t-\r]+").findall,
+            other=re.compile(r"[^\W\d_]++(?<!İ)(?=[ \t-\r!-@\[-`{-~]|\Z)|[^ \t-\r]+").findall,
+            whole=re.compile(r"[^ \t-\r]+").findall) -> list[str]:
     """The words of a text, the letters that one begins with apart from the rest of it.
 
     The same letters then need encoding once, whatever signs or (in plain ASCII) capitals
-    come with them. Texts that may spell a special token keep their capitals.
+    come with them. Letters are judged composed, as the tokenizer sees them, and a final İ
+    stays with what follows, since its lower case ends in a sign. Texts that may spell a
+    special token are cut at white space only.
     """
-    return plain(text.lower()) if text.isascii() and "<|" not in text else other(text)
+    if "<|" in text:
+        return whole(text)
+    return plain(text.lower()) if text.isascii() else other(unicodedata.normalize("NFC", text))
 
 
 def _length_table() -> np.ndarray:
