@@ -21,8 +21,12 @@ from tabstudy.storage import checkpointed
 # 1: the word counts, 0: it may differ. Together they hit every overlap of 13 words with up
 # to 2 substitutions, of 15 with up to 3 and of 20 with up to 4.
 MASKS = ("111111", "1110111", "11011011", "110110101")
+# An item of 6 to 12 words with a fifth of them substituted still has three equal ones in a row.
+SHORT_MASK = "111"
 MIN_WORDS = 13
 MIN_EQUAL = 0.8
+# Shorter items can't be told from chance.
+MIN_ITEM = 6
 # Characters of benchmark text that are sent to every task at once; more go in further passes.
 # Their seeds take about 16 bytes a character in the driver and in each task.
 BLOCK_CHARS = 8_000_000
@@ -83,9 +87,10 @@ class SeedIndex:
         codes = WordCodes()
         self.ids = [item for item, _ in items]
         self.codes = [word_codes(text, codes) for _, text in items]
+        self.masks = [*MASKS, SHORT_MASK] if any(MIN_ITEM <= len(c) < MIN_WORDS for c in self.codes) else MASKS
         hashes, owners, places = [], [], []
         for owner, own in enumerate(self.codes):
-            for mask in MASKS:
+            for mask in MASKS if not MIN_ITEM <= len(own) < MIN_WORDS else [SHORT_MASK]:
                 found = seed_hashes(own, mask)
                 hashes.append(found)
                 owners.append(np.full(len(found), owner))
@@ -99,7 +104,7 @@ class SeedIndex:
     def hits(self, codes: np.ndarray, filled: np.ndarray) -> np.ndarray:
         """Distinct (item, offset) alignments in the joined codes of many documents."""
         found = [np.zeros((0, 2), np.int64)]
-        for mask in MASKS:
+        for mask in self.masks:
             seeds = seed_hashes(codes, mask)
             at = np.nonzero(filled[seeds >> np.uint64(64 - _FILTER_BITS)])[0]
             low = np.searchsorted(self.hashes, seeds[at], "left")

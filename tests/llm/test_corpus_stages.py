@@ -9,7 +9,7 @@ import zlib
 import numpy as np
 import pytest
 
-from tabstudy.llm import jobs, mixing, sharding, token_files
+from tabstudy.llm import decontamination, jobs, mixing, sharding, token_files
 
 CLASHING = ("label", "weight", "target", "take", "times", "source_size", "shard", "slot", "start", "id")
 
@@ -115,3 +115,28 @@ def test_remembered_words_stay_bounded(monkeypatch):
         assert got == np.array(encode.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
     encode([""]).__next__()
     assert len(encode.known) <= 2000 and max(map(len, encode.known), default=0) <= token_files.LONGEST_KEPT
+
+
+def test_every_allowed_overlap_of_short_and_long_items_is_found():
+    """Against an exhaustive comparison of each alignment, for items of 4 to 20 words."""
+    rng = random.Random(6)
+    items = [(n, sentence(rng, n)) for n in range(4, 21)]
+    texts = []
+    for n, item in items:
+        for _ in range(30):
+            words = item.split()
+            for at in rng.sample(range(n), rng.randint(0, n // 3)):
+                words[at] = sentence(rng, 1)
+            texts.append(" ".join([sentence(rng, rng.randint(0, 5)), *words, sentence(rng, rng.randint(0, 5))]))
+    found = decontamination.SeedIndex(items).overlaps(texts, decontamination.WordCodes())
+    for text, got in zip(texts, found):
+        words, wanted = text.split(), set()
+        for n, item in items:
+            own, least = item.split(), min(n, decontamination.MIN_WORDS)
+            for offset in range(-n, len(words)):
+                equal = [words[offset + i] == own[i] for i in range(n) if 0 <= offset + i < len(words)]
+                if n >= decontamination.MIN_ITEM and any(
+                        sum(equal[a:b]) >= decontamination.MIN_EQUAL * (b - a)
+                        for a in range(len(equal)) for b in range(a + least, len(equal) + 1)):
+                    wanted.add(n)
+        assert {o["item_id"] for o in got} == wanted
