@@ -1,8 +1,9 @@
 """Repair conversations so that their turns alternate, at the least cost of edits.
 
 A well-formed conversation has role initials (s?(ua)+)?: perhaps a system turn, then pairs
-of user and assistant. For each length such a string can have, the turns are aligned with it
-by edit distance. Lengths and cells that can't beat the cheapest repair so far are left out.
+of user and assistant. The turns are aligned with the string of each length by edit distance. The
+pairs of a shorter string are the last pairs of a longer one, so all lengths share one table,
+of which only the band is filled that a repair within the cost limit can reach.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 REROLE, DELETE, INSERT, TRUNCATED = 3, 4, 3, 3
-ROLES = {"u": "user", "a": "assistant"}
+ROLES = ("user", "assistant")
 LEGAL = {"su", "ua", "au"}
 NEVER = 1 << 60
 
@@ -26,87 +27,88 @@ REPAIRED = ("blank long, duplicate long, truncated long, illegal long, cost long
             "repaired array<struct<role: string, text: string>>")
 
 
-def target(length: int) -> str:
-    """The only well-formed string of role initials of this length; there is none of length 1."""
-    return "s" * (length % 2) + "ua" * (length // 2)
+class Alignment:
+    """The least costs of turning each row and its successors into the last pairs of the grammar.
 
-
-def align(initials: str, faults: str, wanted: str, limit: int) -> tuple[int, str]:
-    """The cheapest edits that turn the initials into the wanted ones, if they cost ``limit`` at most.
-
-    Returns their cost and letters (Delete, Insert, Keep, Rerole), of equal cost the first in
-    ASCII order. Each row has a fault: 'x' must be deleted, 't' is truncated, '-' is none.
+    Rows have a role initial and a fault: 'x' must be deleted, 't' is truncated, '-' is none.
+    Costs above ``limit`` may be missing.
     """
-    n, m = len(initials), len(wanted)
-    free = [0]  # rows after each place that need not be deleted
-    for fault in reversed(faults):
-        free.append(free[-1] + (fault != "x"))
-    free.reverse()
-    slack = limit - DELETE * (n - free[0])
-
-    def band(i: int) -> tuple[int, int]:
-        """The places in ``wanted`` that a path within the limit can have reached before row i."""
-        done, left = free[0] - free[i], m - free[i]  # rows that may have been kept; place if all others are
-        low = max(0, done - slack // DELETE, left - slack // INSERT)
-        return low, min(m, done + slack // INSERT, left + slack // DELETE)
-
-    rows: list[tuple[int, list[int]]] = []
-    below, under = 0, []
-    for i in range(n, -1, -1):
-        low, high = band(i)
-        costs = [NEVER] * max(0, high - low + 1)
-        for j in range(high, low - 1, -1):
-            best = 0 if i == n and j == m else NEVER
-            if j < high and wanted[j] != "s":
-                best = min(best, costs[j + 1 - low] + INSERT)
-            if i < n:
-                if 0 <= j - below < len(under):
-                    best = min(best, under[j - below] + DELETE)
-                if j < m and faults[i] != "x" and 0 <= j + 1 - below < len(under):
-                    change = 0 if initials[i] == wanted[j] else REROLE if wanted[j] != "s" else NEVER
-                    best = min(best, under[j + 1 - below] + change + TRUNCATED * (faults[i] == "t"))
-            costs[j - low] = best
-        below, under = low, costs
-        rows.append((low, costs))
-    rows.reverse()
-
-    def cost(i: int, j: int) -> int:
-        low, costs = rows[i] if i <= n else (0, [])
-        return costs[j - low] if 0 <= j - low < len(costs) else NEVER
-
-    total = cost(0, 0)
-    if total > limit:
-        return NEVER, ""
-    letters, i, j = [], 0, 0
-    while i < n or j < m:
-        here = cost(i, j)
-        if i < n and cost(i + 1, j) + DELETE == here:
-            letters.append("D")
-            i += 1
-        elif j < m and wanted[j] != "s" and cost(i, j + 1) + INSERT == here:
-            letters.append("I")
-            j += 1
-        else:
-            letters.append("K" if initials[i] == wanted[j] else "R")
-            i, j = i + 1, j + 1
-    return total, "".join(letters)
+
+    def __init__(self, initials: str, faults: str, limit: int) -> None:
+        self.initials, self.faults = initials, faults
+        slack = limit - DELETE * faults.count("x")
+        free, below, under = 0, 0, []  # rows that may stay; the first length and the costs one row on
+        self.bands: list[tuple[int, list[int]]] = []
+        for i in range(len(initials), -1, -1):
+            if i < len(initials):
+                free += faults[i] != "x"
+            low = max(0, free - slack // DELETE)
+            costs: list[int] = []
+            for left in range(low, free + slack // INSERT + 1):
+                best = 0 if i == len(initials) and not left else NEVER
+                if costs:
+                    best = min(best, costs[-1] + INSERT)
+                if i < len(initials):
+                    at = left - below
+                    if 0 <= at < len(under):
+                        best = min(best, under[at] + DELETE)
+                    if 0 < at <= len(under):
+                        best = min(best, under[at - 1] + self.change(i, left))
+                costs.append(best)
+            below, under = low, costs
+            self.bands.append((low, costs))
+        self.bands.reverse()
+
+    def change(self, i: int, left: int) -> int:
+        """The cost of letting row i stand where ``left`` turns are still to come, itself included."""
+        if self.faults[i] == "x":
+            return NEVER
+        return REROLE * (self.initials[i] != "ua"[left % 2]) + TRUNCATED * (self.faults[i] == "t")
+
+    def cost(self, i: int, left: int) -> int:
+        """The cost of turning the rows from i on into ``left`` turns."""
+        low, costs = self.bands[i]
+        return costs[left - low] if 0 <= left - low < len(costs) else NEVER
+
+    def letters(self, i: int, left: int) -> str:
+        """The edits behind ``cost``: Delete, Insert, Keep or Rerole, of equal cost the first in ASCII order."""
+        found = []
+        while i < len(self.initials) or left:
+            here = self.cost(i, left)
+            if i < len(self.initials) and self.cost(i + 1, left) + DELETE == here:
+                found.append("D")
+                i += 1
+            elif left and self.cost(i, left - 1) + INSERT == here:
+                found.append("I")
+                left -= 1
+            else:
+                found.append("K" if self.initials[i] == "ua"[left % 2] else "R")
+                i, left = i + 1, left - 1
+        return "".join(found)
+
+    def best(self) -> tuple[int, str]:
+        """The cheapest edits to a string of any length, with or without a system turn."""
+        starts = [(cost, "", 0, self.bands[0][0] + n) for n, cost in enumerate(self.bands[0][1])]
+        for i, (initial, fault) in enumerate(zip(self.initials, self.faults)):
+            if initial == "s" and fault != "x":
+                low, costs = self.bands[i + 1]
+                before = DELETE * i + TRUNCATED * (fault == "t")
+                starts += [(before + cost, "D" * i + "K", i + 1, low + n) for n, cost in enumerate(costs) if low + n]
+        starts = [start for start in starts if start[3] % 2 == 0]
+        least = min(start[0] for start in starts)
+        return least, min((first + self.letters(i, left) for cost, first, i, left in starts if cost == least), default="")
 
 
 @lru_cache(maxsize=50_000)
 def cheapest_repair(initials: str, faults: str) -> tuple[int, str]:
     """(cost, letters) of the cheapest edits to any well-formed conversation."""
-    free = len(faults) - faults.count("x")
-    forced = DELETE * (len(faults) - free)
-    best = DELETE * len(faults), "D" * len(faults)
-
-    def least(length: int) -> int:
-        return forced + (INSERT * (length - free) if length > free else DELETE * (free - length))
-
-    for length in sorted(range(2, free + best[0] // INSERT + 1), key=least):
-        if least(length) > best[0]:
-            break
-        best = min(best, align(initials, faults, target(length), best[0]))
-    return best
+    limit = DELETE * faults.count("x") + 8
+    while True:
+        starts = Alignment(initials, faults, limit)
+        cost, letters = starts.best()
+        if cost <= limit:
+            return cost, letters
+        limit = min(2 * limit, cost)
 
 
 def repair(turns: list[tuple[str, str]]) -> tuple:
@@ -118,11 +120,12 @@ def repair(turns: list[tuple[str, str]]) -> tuple:
         faults.append(fault)
     initials = "".join(role[:1] or " " for role, _ in turns)
     cost, audit = cheapest_repair(initials, "".join("x" if f in "bd" else f for f in faults))
-    wanted, rows, kept = target(len(audit) - audit.count("D")), iter(turns), []
+    rows, left, kept = iter(turns), len(audit) - audit.count("D"), []
     for letter in audit:
         role, text = next(rows) if letter != "I" else ("", "")
         if letter != "D":
-            kept.append({"role": role if letter == "K" else ROLES[wanted[len(kept)]], "text": text})
+            kept.append({"role": role if letter == "K" else ROLES[left % 2], "text": text})
+            left -= 1
     illegal = sum(a + b not in LEGAL for a, b in zip(initials, initials[1:]))
     return faults.count("b"), faults.count("d"), faults.count("t"), illegal, cost, audit, kept
 
@@ -143,8 +146,10 @@ def repair_conversations(turns: DataFrame, ids: DataFrame | None = None, id_col:
     rows = turns.select(F.col(id_col).alias("id"), "turn", turn.alias("row"))
     if ids is not None:
         rows = rows.unionByName(ids.select(F.col(id_col).alias("id")).distinct(), allowMissingColumns=True)
-    gaps = F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn")
-    found = rows.groupBy("id").agg(F.coalesce(gaps, F.lit(0)).cast("long").alias("gaps"), F.sort_array(F.collect_list("row")).alias("rows"))
+    found = rows.groupBy("id").agg(F.sort_array(F.collect_list("row")).alias("rows"))
+    numbers = F.array_distinct(F.array_compact("rows.turn"))
+    gaps = F.array_max(numbers) - F.array_min(numbers) + 1 - F.size(numbers)
+    found = found.withColumn("gaps", F.coalesce(gaps, F.lit(0)).cast("long"))
 
     @F.pandas_udf(REPAIRED)
     def repaired(roles: pd.Series, texts: pd.Series) -> pd.DataFrame:
