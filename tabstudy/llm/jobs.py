@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabstudy.llm import decontamination, mixing, page_text, quality, sharding, simhash, token_files, toxicity, vectors
+from tabstudy.llm import decontamination, mixing, packing, page_text, quality, sharding, simhash, token_files, toxicity, vectors
 from tabstudy.llm.labels import labelled_sample
 from tabstudy.sources.tables import read_table
 from tabstudy.storage import checkpointed, new_version_id, shared_root
@@ -20,6 +20,9 @@ QUALITY_ROWS = 1000
 TOXIC_FROM = 0.7
 # Token id that closes each document.
 END_ID = 2
+# Token id that closes each document in packed sequences, and the tokens of a sequence.
+PACKED_END_ID = 1
+PACKED_TOKENS = 2048
 # The mix: source weights by turns, its words as a share of all words, and the most a document repeats.
 MIX_PATTERN = (5, 2, 1)
 MIX_SCALE = 1.5
@@ -78,6 +81,15 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def document_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every piece of the packed documents: its place in document and sequence, and a checksum of its ids."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = read_table(spark, folder, "documents")
+    pieces = packing.pack_documents(docs, tokenizer, PACKED_END_ID, PACKED_TOKENS)
+    return pieces.select(F.col("id").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
+                         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
 def token_digest(tokens: DataFrame) -> DataFrame:
     """Each document's place in the token stream, and a checksum of its ids."""
     return tokens.select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

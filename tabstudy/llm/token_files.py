@@ -62,10 +62,27 @@ class TokenEncoder:
         if (path, kind) not in state:
             tokenizer = Tokenizer.from_file(path)
             vocabulary = tokenizer.get_vocab()
-            ends = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
-            ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-            state[path, kind] = tokenizer, ends, {}, set()
-        self.tokenizer, self.ends, self.known, self.again = state[path, kind]
+            edges = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+            edges[[i for token, i in vocabulary.items() if self.is_edge(token)]] = True
+            state[path, kind] = tokenizer, edges, {}, set()
+        self.tokenizer, self.edges, self.known, self.again = state[path, kind]
+
+    # How texts are cut into words, and what a run of plain words is joined by and told apart by.
+    between = " "
+
+    def pieces(self, text: str) -> list[str]:
+        return _pieces(text)
+
+    def is_plain(self, word: str) -> bool:
+        return word.isalpha() and "İ" not in word
+
+    def is_edge(self, token: str) -> bool:
+        """Whether a token ends a word; exactly one does in each plain word."""
+        return token.endswith("</w>")
+
+    def cuts(self, ids: np.ndarray) -> np.ndarray:
+        """Where the words of joined plain words begin and end."""
+        return np.concatenate(([0], np.flatnonzero(self.edges[ids]) + 1))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array(self.kind, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -85,7 +102,7 @@ class TokenEncoder:
             known.clear()
             known.update(kept)
             self.again.clear()
-        pieces = [_pieces(t) for t in texts]
+        pieces = [self.pieces(t) for t in texts]
         words = set().union(*pieces)
         unseen = list(filterfalse(known.__contains__, words))
         for start in range(0, len(unseen), WORDS_PER_CALL):
@@ -98,12 +115,12 @@ class TokenEncoder:
         return found
 
     def _learn(self, words: list[str]) -> None:
-        """Add the ids of new words; those of letters only are encoded as one text, cut at word ends."""
-        plain = [w for w in words if w.isalpha() and "İ" not in w]
-        joined, = self._encode([" ".join(plain)])
-        ends = np.flatnonzero(self.ends[np.frombuffer(joined, self.kind)]) + 1
-        if len(ends) == len(plain):
-            at = [0, *(ends * array(self.kind).itemsize).tolist()]
+        """Add the ids of new words; the plain ones are encoded as one text."""
+        plain = [w for w in words if self.is_plain(w)]
+        joined, = self._encode([self.between.join(plain)])
+        cuts = self.cuts(np.frombuffer(joined, self.kind))
+        if len(cuts) == len(plain) + 1:
+            at = (cuts * array(self.kind).itemsize).tolist()
             self.known.update(zip(plain, map(joined.__getitem__, map(slice, at, at[1:]))))
             words = [w for w in words if w not in self.known]
         self.known.update(zip(words, self._encode(words)))
