@@ -8,7 +8,6 @@ its rest is the next seed, so windows are full.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabstudy.llm.token_files import TokenEncoder
+from tabstudy.llm.token_files import worker_state
 
 # Tokens in one shard of the index; a shard takes about 20 bytes a token.
 SHARD_TOKENS = 2_000_000
@@ -30,24 +29,32 @@ SATURATION, LENGTH_SHARE = 1.2, 0.75
 PIECES = "id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-class SpacedEncoder(TokenEncoder):
-    """For byte-level tokenizers, whose words begin with the blank before them."""
+# How byte-level tokenizers split a text into words.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-    between = ""
-    _whole = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]").search
-    _cut = re.compile(r" ?[^\W\d_]++(?=[ \t-\r!-/:-@\[-`{-~]|\Z)|[ \t-\r]*[^ \t-\r]+|[ \t-\r]+").findall
 
-    def pieces(self, text: str) -> list[str]:
-        return [text] if self._whole(text) else self._cut(text)
+class ByteLevelEncoder:
+    """The ids that a byte-level tokenizer file gives a text, found by tiktoken in a third of the time."""
 
-    def is_plain(self, word: str) -> bool:
-        return word[0] == " " and word[1:].isalpha()
+    def __init__(self, path: str) -> None:
+        from tiktoken import Encoding
+        from tokenizers import Tokenizer
 
-    def is_edge(self, token: str) -> bool:
-        return token[0] == "Ġ"  # how these vocabularies write a blank
+        state = worker_state()
+        if path not in state:
+            tokenizer = Tokenizer.from_file(path)
+            special = {token.content: i for i, token in tokenizer.get_added_tokens_decoder().items()}
+            shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that are written as themselves
+            byte = {chr(b): b for b in shown} | {chr(256 + n): b for n, b in enumerate(sorted({*range(256)} - {*shown}))}
+            ranks = {bytes(map(byte.__getitem__, token)): i for token, i in tokenizer.get_vocab().items() if token not in special}
+            state[path] = tokenizer, Encoding("byte level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
+        self.tokenizer, self.fast = state[path]
 
-    def cuts(self, ids: np.ndarray) -> np.ndarray:
-        return np.append(np.flatnonzero(self.edges[ids]), len(ids))
+    def __call__(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # a run of very many blanks is too deep for tiktoken's pattern
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 class Piece:
@@ -164,7 +171,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, size: int
     end = np.array([end_id], "<u4")
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = SpacedEncoder(tokenizer_path)
+        encode = ByteLevelEncoder(tokenizer_path)
         number = TaskContext.get().partitionId() << 40
 
         def rows(windows: Iterator[list[Piece]]) -> pd.DataFrame:
@@ -192,8 +199,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, size: int
                     held, tokens = window, length
 
         for batch in batches:
-            for doc, encoded in zip(batch["id"], encode(batch["text"].tolist())):
-                ids = np.concatenate((np.frombuffer(encoded, "<u4"), end))
+            for doc, text in zip(batch["id"], batch["text"]):
+                ids = np.concatenate((encode(text), end))
                 held.append(Piece(None if pd.isna(doc) else int(doc), 0, ids, len(ids)))
                 tokens += len(ids)
                 if tokens >= SHARD_TOKENS:

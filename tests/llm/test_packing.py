@@ -17,13 +17,13 @@ def tokenizer_path() -> str:
 
 
 def test_encoding_equals_the_tokenizer_on_random_strings():
-    encode = packing.SpacedEncoder(tokenizer_path())
+    encode = packing.ByteLevelEncoder(tokenizer_path())
     rng = random.Random(3)
     alphabet = [*"abcdeXYZİΣéÉ'’.,;!?-_<|>0123²½ª    \t\n\x0b\r\x00\x1c\x85\xa0\u3000\u0301क中文≠한", "'s", "'LL", " 'll", "<|endoftext|>", " of the", "  "]
     for _ in range(100):
         texts = ["".join(rng.choices(alphabet, k=rng.randrange(14))) for _ in range(1000)]
-        wanted = [np.array(e.ids, "<u4").tobytes() for e in encode.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        assert list(encode(texts)) == wanted
+        wanted = [e.ids for e in encode.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        assert [encode(text).tolist() for text in texts] == wanted
 
 
 @pytest.mark.parametrize("shard", [3000, 2_000_000])
@@ -32,11 +32,11 @@ def test_every_token_is_packed_once_without_padding(spark, monkeypatch, shard):
     monkeypatch.setattr(packing, "SHARD_TOKENS", shard)
     rng = random.Random(4)
     texts = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(rng.choice((0, 3, 40, 400)))) for _ in range(80)]
-    texts += [texts[3]] * 20 + [None, "", " ", "word " * 20_000, "x" * 9000]
+    texts += [texts[3]] * 20 + [None, "", " ", "word " * 20_000, "x" * 9000, "a" + " \n" * 300_000 + "b"]
     rows = [(i, t, "a", 1) for i, t in enumerate(texts)] + [(None, "no id", "a", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string, offset long").repartition(3)
     pieces = packing.pack_documents(docs, tokenizer_path(), 1, 256).collect()
-    encode = packing.SpacedEncoder(tokenizer_path()).tokenizer.encode
+    encode = packing.ByteLevelEncoder(tokenizer_path()).tokenizer.encode
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
         by_doc[p["id"]].append(p)
