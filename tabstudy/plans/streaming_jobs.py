@@ -10,13 +10,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabstudy.operators import models
 from tabstudy.operators.cleaning import apply_cleaning
 from tabstudy.plans.clan import CLAN_SPEC, KEYS, REGRESSOR_FEATURES, SNAPSHOTS, TARGET, cleaned_with_fills
-from tabstudy.sources.tables import files_digest, read_table, table_path
-from tabstudy.storage import job_folder
-from tabstudy.streaming import aggregates, cleaning, scoring
+from tabstudy.sources.tables import read_table, table_files, table_path
+from tabstudy.storage import has_version, job_folder, new_version_id, read_latest, write_version
+from tabstudy.streaming import aggregates, cleaning, observations, scoring
 from tabstudy.streaming.sinks import table_stream
 
 # Files per micro-batch: bounds the rows that a restart repeats.
@@ -28,17 +29,32 @@ def catch_up(spark: SparkSession, folder: str, table: str, job: str, run: Callab
              files_per_batch: int = FILES_PER_BATCH) -> str:
     """Stream a table's files through ``run(stream, base)``; returns ``base``, the job's own folder.
 
-    The folder belongs to the files as they are: the same files resume there, and a table
-    whose files were replaced starts afresh.
+    New files continue there. Only if a file that was there before has changed or vanished does
+    the job start afresh, in another folder.
     """
     path = table_path(folder, table)
-    base = job_folder(spark, f"streaming_{job}", path, files_digest(spark, path))
+    base = progress_folder(spark, job, path)
     # as a pattern, the path may name a single file as well as a folder of files
     watched = table_path(folder, f"{{{table}}}")
     run(table_stream(spark, watched, read_table(spark, folder, table).schema, files_per_batch), base)
     return base
 
 
+def progress_folder(spark: SparkSession, job: str, path: str) -> str:
+    """The job's folder for the table at ``path``, as long as the table only gained files."""
+    root = job_folder(spark, f"streaming_{job}", path)
+    files = table_files(spark, path)
+    started = new_version_id()
+    if has_version(spark, f"{root}/files"):
+        known = read_latest(spark, f"{root}/files")
+        if known.join(files, ["path", "length", "modified"], "left_anti").isEmpty():
+            started = known.first()["started"]
+            if files.count() == known.count():
+                return f"{root}/{started}"
+    write_version(files.withColumn("started", F.lit(started)), f"{root}/files")
+    return f"{root}/{started}"
+
+
 def streaming_null_counts(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Missing values per column of the crawl table, columns without any left out."""
     base = catch_up(spark, folder, SNAPSHOTS, "null_counts",
@@ -92,3 +108,36 @@ def streaming_clean_table(spark: SparkSession, folder: str) -> DataFrame:
     base = catch_up(spark, folder, SNAPSHOTS, "clean_table",
                     lambda s, b: cleaning.clean_stream(s, CLAN_SPEC, f"{b}/rows", f"{b}/stats", f"{b}/checkpoint"))
     return cleaning.cleaned_rows(spark, f"{base}/rows")
+
+
+def streaming_first_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every observation of a clan once, however often and late it was delivered."""
+    columns = read_table(spark, folder, SNAPSHOTS).columns
+    base = catch_up(spark, folder, SNAPSHOTS, "first_observations",
+                    lambda s, b: observations.keep_first(s, list(KEYS), "scraped_at", f"{b}/rows", f"{b}/checkpoint"))
+    return observations.first_rows(spark, f"{base}/rows").select(*columns)
+
+
+FIRST_OBSERVATIONS_SQL = "SELECT DISTINCT ON (clan_tag, scraped_at) * FROM clan_snapshots"
+
+
+def streaming_clans_per_hour(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Clans seen in each hour of the crawl, and how many of them were seen for the first time.
+
+    The stream keeps each clan's hours once, a table much smaller than the crawl. A late row
+    may add an hour to a clan that is earlier than all others; the counts follow from the
+    table, so hours reported before are corrected.
+    """
+    def run(stream: DataFrame, base: str) -> None:
+        hours = stream.select("clan_tag", observations.utc_hour("scraped_at").alias("hour"))
+        observations.keep_first(hours, ["clan_tag", "hour"], "hour", f"{base}/hours", f"{base}/checkpoint")
+
+    hours = observations.first_rows(spark, f"{catch_up(spark, folder, SNAPSHOTS, 'clans_per_hour', run, files_per_batch)}/hours")
+    first = hours.groupBy("clan_tag").agg(F.min("hour").alias("hour")).groupBy("hour").agg(F.count(F.lit(1)).alias("new_clans"))
+    return hours.groupBy("hour").agg(F.count(F.lit(1)).alias("clans")).join(first, "hour", "left").select(
+        "hour", "clans", F.coalesce("new_clans", F.lit(0)).alias("new_clans"))
+
+
+CLANS_PER_HOUR_SQL = """WITH hours AS (SELECT DISTINCT clan_tag, date_trunc('hour', scraped_at) AS hour FROM clan_snapshots),
+first AS (SELECT clan_tag, min(hour) AS hour FROM hours GROUP BY clan_tag)
+SELECT hour, count(*) AS clans, count(first.clan_tag) AS new_clans FROM hours LEFT JOIN first USING (clan_tag, hour) GROUP BY hour"""

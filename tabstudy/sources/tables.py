@@ -15,8 +15,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def files_digest(spark: SparkSession, path: str) -> str:
-    """A short text that changes when a table's files do; reads their listing, not their content."""
-    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
-    found = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return f"{found[0]}-{found[1]}"
+def table_files(spark: SparkSession, path: str) -> DataFrame:
+    """(path, length, modified): a table's files, from their listing alone."""
+    files = spark.read.format("binaryFile").load(path)
+    return files.select("path", "length", F.unix_micros("modificationTime").alias("modified"))

@@ -11,6 +11,7 @@ import time
 import uuid
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,6 +72,17 @@ def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(f"{table_dir}/version={versions['v']}")
 
 
+def has_version(spark: SparkSession, table_dir: str) -> bool:
+    """Whether a version of the table was ever committed."""
+    try:
+        spark.read.parquet(f"{table_dir}/_committed/*")
+    except AnalysisException as missing:
+        if "PATH_NOT_FOUND" not in str(missing):
+            raise
+        return False
+    return True
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder, with its lineage cut.
 

@@ -15,6 +15,7 @@ from tabstudy.plans.clan import CLAN_SPEC
 from tabstudy.streaming import aggregates, sinks
 from tabstudy.streaming import cleaning as stream_cleaning
 from tabstudy.streaming.sinks import table_stream
+from tests.conftest import assert_same_as_sql
 
 
 def _landing(spark, df, waves=2):
@@ -106,3 +107,35 @@ def test_streamed_scores_equal_batch_scores(spark, small_dir):
     rounded = [F.round(c, 6).alias(c) if c == "prediction" else F.col(c) for c in streamed.columns]
     assert streamed.count() == batch.count()
     assert streamed.select(rounded).exceptAll(batch.select(rounded)).count() == 0
+
+
+def test_new_files_continue_and_changed_files_start_afresh(spark, small_dir, tmp_path):
+    """One more file makes one more micro-batch; repeats delivered again add nothing."""
+    df = spark.read.parquet(f"{small_dir}/clan_snapshots.parquet")
+    parts = df.withColumn("w", (F.rand(7) * 4).cast("int")).persist()
+    folder = str(tmp_path)
+
+    def land(rows):
+        rows.drop("w").coalesce(1).write.mode("append").parquet(f"{folder}/clan_snapshots.parquet")
+
+    for w in range(3):
+        land(parts.where(F.col("w") == w))
+    streaming_jobs.streaming_clans_per_hour(spark, folder, files_per_batch=1)
+    path = f"{folder}/clan_snapshots.parquet"
+    before = streaming_jobs.progress_folder(spark, "clans_per_hour", path)
+    assert spark.read.parquet(f"{before}/hours/_commits/*").count() == 3
+    land(parts.where(F.col("w") == 3))
+    land(parts.where(F.col("w") == 0))
+    hours = streaming_jobs.streaming_clans_per_hour(spark, folder, files_per_batch=1)
+    assert streaming_jobs.progress_folder(spark, "clans_per_hour", path) == before
+    assert spark.read.parquet(f"{before}/hours/_commits/*").count() == 5
+    assert_same_as_sql(hours, small_dir, streaming_jobs.CLANS_PER_HOUR_SQL)
+    parts.where(F.col("w") == 1).drop("w").write.mode("overwrite").parquet(path)
+    assert streaming_jobs.progress_folder(spark, "clans_per_hour", path) != before
+
+
+def test_observations_are_kept_once(spark, small_dir, tmp_path):
+    df = spark.read.parquet(f"{small_dir}/clan_snapshots.parquet")
+    for _ in range(2):  # the whole table is delivered twice, in two calls
+        df.repartition(2).write.mode("append").parquet(f"{tmp_path}/clan_snapshots.parquet")
+        assert_same_as_sql(streaming_jobs.streaming_first_observations(spark, str(tmp_path)), small_dir, streaming_jobs.FIRST_OBSERVATIONS_SQL)
