@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabstudy.operators import metrics
+from tabstudy.operators import intervals, metrics
+from tabstudy.operators.calibration import isotonic
 from tabstudy.sources.tables import read_table
+from tabstudy.storage import job_folder, read_latest, write_version
 
 GROUP = ["run_id", "setting_id"]
 
@@ -127,3 +129,16 @@ sums AS (SELECT run_id, setting_id, sum(r) FILTER (WHERE label = 1) AS r, count(
 SELECT g.run_id, g.setting_id, CASE WHEN pos > 0 AND neg > 0 THEN (r - pos * (pos + 1) / 2.0) / (CAST(pos AS DOUBLE) * neg) END AS auc
 FROM (SELECT DISTINCT run_id, setting_id FROM type_predictions) g LEFT JOIN sums s
 ON g.run_id = s.run_id AND g.setting_id = s.setting_id"""
+
+
+def type_calibrated_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of open clans that each score of a model stands for, stored to calibrate later scores."""
+    table = job_folder(spark, "calibrated_type_probabilities", folder)
+    write_version(isotonic(_types(spark, folder), "probability_open", "label", GROUP), table)
+    return read_latest(spark, table)
+
+
+def metric_confidence_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """A 95% interval around each model's accuracy, weighted F1 and RMSE, by resampling clans."""
+    types = intervals.classification_intervals(_types(spark, folder), GROUP, "clan_tag")
+    return types.union(intervals.regression_intervals(_trophies(spark, folder), GROUP, "clan_tag", label="actual"))
