@@ -322,19 +322,26 @@ TYPE_SHARE_BY_DAY_SQL = (
     "SELECT CAST(scraped_at AS DATE) AS day, clan_type, count(*) AS n FROM clan_snapshots GROUP BY ALL)")
 
 
+def trophy_bands(clans: DataFrame, bands: int = 4) -> DataFrame:
+    """(mean_member_trophies, band): 1 for the values of the weakest clans, ``bands`` for the strongest.
+
+    Bands follow from how many clans have fewer trophies, read off one row per trophy value.
+    """
+    values = clans.groupBy(TARGET).agg(F.count(F.lit(1)).alias("n"))
+    whole = Window.partitionBy(F.lit(0))  # as many rows as there are whole trophy values
+    lower = F.sum("n").over(whole.orderBy(TARGET)) - F.col("n")
+    return values.select(TARGET, (1 + F.floor(bands * lower / F.sum("n").over(whole))).cast("int").alias("band"))
+
+
 def clan_high_performer_traits(spark: SparkSession, folder: str, bands: int = 4) -> DataFrame:
     """What sets strong clans apart: each trait's mean in bands of mean member trophies.
 
-    Every clan counts once, with its latest observation. Bands follow from how many clans
-    have fewer trophies, read off one row per trophy value; ``gap`` tells how many overall
+    Every clan counts once, with its latest observation; ``gap`` tells how many overall
     standard deviations a band's mean lies from the overall mean.
     """
     latest = clan_latest_snapshot(spark, folder)
     clans = cleaning.recode(latest, CLAN_SPEC).where(F.col(TARGET).isNotNull())
-    values = clans.groupBy(TARGET).agg(F.count(F.lit(1)).alias("n"))
-    whole = Window.partitionBy(F.lit(0))  # as many rows as there are whole trophy values
-    lower = F.sum("n").over(whole.orderBy(TARGET)) - F.col("n")
-    banded = values.select(TARGET, (1 + F.floor(bands * lower / F.sum("n").over(whole))).cast("int").alias("band"))
+    banded = trophy_bands(clans, bands)
     traits = [c for c in DATA_COLUMNS if c != TARGET]
     long = clans.join(banded, TARGET).select("band", F.explode(F.array(*[
         F.struct(F.lit(c).alias("trait"), F.col(c).cast("double").alias("value")) for c in traits])).alias("t")).select("band", "t.*")
