@@ -8,16 +8,18 @@ the clan type. Fits see training rows only where a split applies.
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabstudy.operators import models, splitting, tuning
+from tabstudy.operators.boosting import boosted_probabilities
 from tabstudy.operators.models import ModelSetting
 from tabstudy.plans.clan import (
-    CLASSIFIER_FEATURES, KEYS, LABEL, REGRESSOR_FEATURES, TARGET, cleaned, cleaned_with_fills,
+    CLAN_SPEC, CLASSIFIER_FEATURES, KEYS, LABEL, REGRESSOR_FEATURES, TARGET, cleaned, cleaned_with_fills, snapshots,
 )
-from tabstudy.operators.cleaning import apply_cleaning
+from tabstudy.operators.cleaning import apply_cleaning, clean_table
 from tabstudy.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -134,3 +136,19 @@ def clan_cv_random_forest(spark: SparkSession, folder: str) -> DataFrame:
 def clan_cv_linear_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Elastic-net regression grid on standardised features, chosen by mean fold RMSE."""
     return _cv(spark, folder, "cv_linear", REGRESSOR_FEATURES, TARGET)
+
+
+TYPES = ["open", "inviteOnly", "closed"]
+
+
+def boosted_type_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of the three types each test clan has, from boosted trees fitted to the training clans."""
+    known = F.when(F.col(LABEL).isin(TYPES), F.col(LABEL))
+    spec = replace(CLAN_SPEC, keys=(*KEYS, "label"))
+    rows = clean_table(snapshots(spark, folder).withColumn("label", known), spec)
+    train, test = splitting.train_test_split(rows, "clan_tag", SEED, 0.8)
+    scored = boosted_probabilities(train, test, CLASSIFIER_FEATURES, "label", TYPES)
+    best = F.greatest("p_0", "p_1", "p_2")
+    prediction = F.when(F.col("p_0") == best, TYPES[0]).when(F.col("p_1") == best, TYPES[1]).otherwise(TYPES[2])
+    return scored.select(*KEYS, "label", prediction.alias("prediction"), F.col("p_0").alias("probability_open"),
+                         F.col("p_1").alias("probability_invite_only"), F.col("p_2").alias("probability_closed"))

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabstudy.operators import models
-from tabstudy.operators.cleaning import apply_cleaning
-from tabstudy.plans.clan import CLAN_SPEC, KEYS, REGRESSOR_FEATURES, SNAPSHOTS, TARGET, cleaned_with_fills
+from tabstudy.operators.cleaning import apply_cleaning, cast_integers
+from tabstudy.plans.clan import CLAN_SPEC, INTEGER_COLUMNS, KEYS, REGRESSOR_FEATURES, SNAPSHOTS, TARGET, cleaned_with_fills
 from tabstudy.sources.tables import read_table, table_files, table_path
 from tabstudy.storage import has_version, job_folder, new_version_id, read_latest, write_version
-from tabstudy.streaming import aggregates, cleaning, observations, scoring
+from tabstudy.streaming import aggregates, cleaning, drift, observations, scoring
 from tabstudy.streaming.sinks import table_stream
 
 # Files per micro-batch: bounds the rows that a restart repeats.
@@ -141,3 +141,11 @@ def streaming_clans_per_hour(spark: SparkSession, folder: str, files_per_batch:
 CLANS_PER_HOUR_SQL = """WITH hours AS (SELECT DISTINCT clan_tag, date_trunc('hour', scraped_at) AS hour FROM clan_snapshots),
 first AS (SELECT clan_tag, min(hour) AS hour FROM hours GROUP BY clan_tag)
 SELECT hour, count(*) AS clans, count(first.clan_tag) AS new_clans FROM hours LEFT JOIN first USING (clan_tag, hour) GROUP BY hour"""
+
+
+def feature_drift_by_day(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """How far each crawl day's statistics lie from those of all earlier days; new files are summarised once."""
+    columns = list(INTEGER_COLUMNS)
+    base = catch_up(spark, folder, SNAPSHOTS, "feature_drift", lambda s, b: drift.summarise_days(
+        cast_integers(s, columns), columns, "scraped_at", f"{b}/summaries", f"{b}/checkpoint"), files_per_batch)
+    return drift.drift_by_day(spark, f"{base}/summaries")

@@ -36,8 +36,9 @@ from tabstudy.storage import checkpointed
 LINE_BLOCK = 32768
 CORRUPT = "_corrupt_record"
 
-INT_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# ``$`` would also match before a line break at the end of a quoted field.
+INT_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # The quoted part of a field, from the field's start. A doubled quote reads as the end of one
 # piece and the start of the next; the possessive repetition takes any number without recursion.
 QUOTED_PART = r'(^|,)(?:"[^"]*")++'

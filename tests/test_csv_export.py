@@ -190,3 +190,12 @@ def test_every_file_may_have_its_own_header(spark):
     assert len(names) == 1002
     got = rows.select("file_name", "id", "c7", "is_short").where("id in (7, 8)").orderBy("id").collect()
     assert [tuple(r) for r in got] == [("f7", "7", "v7", False), ("f8", "8", None, False)]
+
+
+def test_a_line_break_makes_a_number_text(spark):
+    # made-up export: two fields hold a number and a quoted line break
+    lines = [("f.csv", 1, "a,b,c"), ("f.csv", 2, '"42'), ("f.csv", 3, '","1.5'), ("f.csv", 4, '",7')]
+    df = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    rows, names = csv_lines.parse_export(csv_lines.assemble_records(df), keep=["file_name", "line_no"])
+    assert csv_lines.infer_types(rows, names) == {"a": "string", "b": "string", "c": "int"}
+    assert [(r.a, r.b, r.c) for r in rows.collect()] == [("42\n", "1.5\n", "7")]

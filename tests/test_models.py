@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tabstudy.operators import metrics, models, splitting, tuning
-from tabstudy.plans import model_jobs
+from tabstudy.plans import model_jobs, studies
 from tabstudy.plans.clan import CLASSIFIER_FEATURES, LABEL, REGRESSOR_FEATURES, TARGET, cleaned
 
 
@@ -131,3 +133,23 @@ def test_forest_does_not_depend_on_the_layout_of_its_rows(spark, tiny_dir):
         for rows in (train, train.repartition(7, "clan_level")))
     assert first.exceptAll(second).count() == 0
     assert 0 < models.forest_rows(train, CLASSIFIER_FEATURES, most=100).count() < 150
+
+
+def test_forest_queries_obey_their_laws(spark, tiny_dir, monkeypatch):
+    """The larger forest and the forest search, with fewer trees than their settings say."""
+    real = models.estimator_for
+    monkeypatch.setattr(models, "estimator_for", lambda setting, *a: real(replace(setting, num_trees=5, max_bins=64)
+                                                                         if setting.family == "forest" else setting, *a))
+    _, test = model_jobs.split_cleaned(spark, tiny_dir)
+    for job in (model_jobs.clan_random_forest_large, model_jobs.clan_cv_random_forest):
+        scored = job(spark, tiny_dir).persist()
+        assert scored.count() == test.count()
+        assert scored.where((F.col("prediction") == 1.0) != (F.col("probability_open") > 0.5)).count() == 0
+        assert metrics.accuracy(scored).first()[0] >= 0.95 * _majority_share(scored)
+    assert scored.select("chosen_setting_id").distinct().count() == 1
+    by = {(r.model, r.metric): r.value for r in studies.clan_cv_study(spark, tiny_dir).collect()}
+    for model in {m for m, metric in by if metric == "accuracy"}:
+        rows = sum(by[model, cell] for cell in ("tn", "fp", "fn", "tp"))
+        assert rows == test.count() and by[model, "weighted_recall"] == pytest.approx(by[model, "accuracy"])
+        assert by[model, "accuracy"] == pytest.approx((by[model, "tn"] + by[model, "tp"]) / rows)
+    assert len([m for m, metric in by if metric == "rmse"]) == 1
