@@ -6,7 +6,8 @@ between pages is part of the template. Its importance is an entropy over the pag
 it, and branches of low importance are removed from every page. An <article> or <main> tag
 only weighs in on the importance. Markup that names clutter (nav, footer, class="ad" ...)
 decides without statistics, so pages of small sites are cleaned too; a name that only has
-such a word in it (class="notice-period") weighs in as well.
+such a word in it (class="notice-period"), or that an article's text may have as well
+(class="discussion"), weighs in.
 """
 
 from __future__ import annotations
@@ -23,11 +24,15 @@ from xxhash import xxh64_intdigest
 from tabstudy.storage import checkpointed
 
 # Elements without text for readers; their content may hold '<' and is skipped to the end tag.
-RAW = {"script", "style", "noscript", "template", "svg", "iframe", "textarea", "title", "object", "math"}
+RAW = {"script", "style", "noscript", "template", "svg", "iframe", "textarea", "title", "object", "annotation", "annotation-xml"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "img", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt",
-          "u", "var", "wbr"}
+          "u", "var", "wbr",
+          # formulas: their parts are read as one word
+          "math", "mi", "mn", "mo", "ms", "mtext", "mrow", "msup", "msub", "msubsup", "mfrac", "msqrt", "mroot", "mover",
+          "munder", "munderover", "mmultiscripts", "mprescripts", "mpadded", "mphantom", "mspace", "mstyle", "merror",
+          "menclose", "mtable", "mtr", "mtd", "semantics"}
 CLUTTER_TAGS = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
 # Classes and roles, outside articles also ids, that name clutter.
 CLUTTER = {"ad", "ads", "advert", "advertisement", "adverts", "advertising", "alert", "banner", "breadcrumb", "breadcrumbs",
@@ -35,6 +40,8 @@ CLUTTER = {"ad", "ads", "advert", "advertisement", "adverts", "advertising", "al
            "disqus", "footer", "gdpr", "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
            "pagination", "popup", "promo", "promotion", "recommended", "related", "replies", "search", "share", "sharing",
            "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+# Of these, names that an article's own text may have too (a paper's discussion); there they only weigh in.
+AMBIGUOUS = {"discussion", "search", "widget"}
 # Start tags that end an open element of the same group.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -119,7 +126,7 @@ def text_blocks(html: str) -> list[tuple[str, bool, bool, str]]:
         elif names and tag not in ("html", "body"):
             clutter_names = CLUTTER if article else CLUTTER | {"header"}
             whole = " ".join(value for name, value in names if name != "id" or not article).lower().split()
-            clutter = clutter or not clutter_names.isdisjoint(whole)
+            clutter = clutter or not (clutter_names - AMBIGUOUS if article else clutter_names).isdisjoint(whole)
             worded = worded or tag not in INLINE and any(w.lower() in clutter_names for w in WORDS.findall(named))
         if tag not in INLINE:
             classes = {NUMBERS.sub("0", w) for name, value in names if name == "class" for w in value.split()}
@@ -198,27 +205,60 @@ def host(url: str):
     return F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
 
 
-# Nodes of all hosts' style trees that are broadcast at once.
+# Style trees are broadcast if they have at most this many nodes together, and this many for a host.
 BROADCAST_NODES = 1_000_000
+HOST_NODES = 256
+# Pages of one host that share a copy of its tree, where trees are not broadcast.
+PAGES_PER_TREE = 20_000
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", text: str = "text") -> DataFrame:
     """Add the main text of each page: blocks in page order, joined by one space.
 
     NULL, empty and text-free pages give ''. Pages without a host are one site. White space
-    within a block is one space; nothing is capped. Equal pages give equal text.
+    within a block is one space; nothing is capped. Equal pages give equal text. An input
+    column named like ``text`` is replaced.
     """
     tree = checkpointed(style_tree(pages, url, html))
-    sites = tree.groupBy("host").agg(F.collect_list(F.struct("path", "importance")).alias("__nodes")).withColumnRenamed("host", "__host")
-    if tree.count() <= BROADCAST_NODES:
-        sites = F.broadcast(sites)
+    sites = checkpointed(tree.groupBy("host").agg(
+        F.collect_list(F.struct("path", "importance")).alias("__nodes")).withColumnRenamed("host", "__host"))
+    size = sites.agg(F.sum(F.size("__nodes")).alias("all"), F.max(F.size("__nodes")).alias("most")).first()
+    placed = pages.withColumn("__page", F.coalesce(html, F.lit(""))).withColumn("__host", host(url))
+    if (size["all"] or 0) <= BROADCAST_NODES and (size["most"] or 0) <= HOST_NODES:
+        rows = placed.join(F.broadcast(sites), "__host", "left")
+    else:
+        rows = behind_their_trees(placed, sites)
 
     @F.pandas_udf("string")
-    def extracted(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for sources, paths, values in batches:
-            yield pd.Series([main_text(text_blocks(h), {} if p is None else dict(zip(p.tolist(), v.tolist())))
-                             for h, p, v in zip(sources, paths, values)], dtype=object)
-
-    joined = pages.withColumn("__of", host(url)).join(sites, F.col("__of") == F.col("__host"), "left")
-    return joined.withColumn(text, extracted(F.coalesce(html, F.lit("")), "__nodes.path", "__nodes.importance")).drop(
-        "__of", "__host", "__nodes")
+    def extracted(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+        of_host, importance = None, {}
+        for batch in batches:
+            found = []
+            for source, site, paths, values in zip(*batch):
+                if paths is not None:
+                    of_host, importance = site, dict(zip(paths.tolist(), values.tolist()))
+                elif site != of_host:
+                    of_host, importance = site, {}
+                found.append(None if source is None else main_text(text_blocks(source), importance))
+            yield pd.Series(found, dtype=object)
+
+    # Its results depend on the rows before, so Spark must not move filters or evaluate it elsewhere.
+    in_order = extracted.asNondeterministic()
+    found = rows.withColumn(text, in_order("__page", "__host", "__nodes.path", "__nodes.importance"))
+    return found.where(F.col(text).isNotNull()).select(*dict.fromkeys([*pages.columns, text]))
+
+
+def behind_their_trees(placed: DataFrame, sites: DataFrame) -> DataFrame:
+    """The pages of each host sorted behind a row with the host's tree, which has no page.
+
+    A task then holds one tree at a time, whatever the number of pages. Large hosts are dealt
+    over several tasks by a hash of the whole row, each with a copy of the tree. Only they are
+    listed in a broadcast, one row for at least ``PAGES_PER_TREE`` pages.
+    """
+    large = F.broadcast(placed.groupBy("__host").agg(F.count(F.lit(1)).alias("n")).where(
+        F.col("n") > PAGES_PER_TREE).select("__host", F.ceil(F.col("n") / PAGES_PER_TREE).cast("int").alias("__shares")))
+    shares = F.coalesce("__shares", F.lit(1))
+    dealt = placed.join(large, "__host", "left").withColumn("__share", F.pmod(F.xxhash64(*placed.columns), shares).cast("int"))
+    trees = sites.join(large, "__host", "left").withColumn("__share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return dealt.unionByName(trees, allowMissingColumns=True).repartition("__host", "__share").sortWithinPartitions(
+        "__host", "__share", F.col("__nodes").isNull())

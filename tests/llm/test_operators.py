@@ -311,6 +311,25 @@ def test_pages_with_wrappers_of_their_own_share_one_tree(spark):
     assert texts_of_site(spark, [f"<div class='post post-{i}'><p>{b}</p><div id=x{i}>Read on</div></div>" for i, b in enumerate(bodies)]) == bodies
 
 
+def test_large_trees_travel_once_and_give_the_same_texts(spark, monkeypatch):
+    rng = random.Random(8)
+    rows = [(f"http://s{i % 3}.org/{i}", i, f"<p>{' '.join(words(rng, 9))}</p><div class=low>Read on at {i % 3}</div>") for i in range(60)]
+    rows += [("http://small.org/", 60, "<p>a</p>"), (None, 61, None), rows[0], rows[0]]
+    frame = spark.createDataFrame(rows, "url string, i int, html string").withColumn("text", F.lit("old"))
+    sent = sorted(map(tuple, page_text.extract_main_text(frame).collect()), key=repr)
+    assert len(sent) == len(rows) and not any("Read on" in r[3] or r[3] == "old" for r in sent)
+    monkeypatch.setattr(page_text, "HOST_NODES", 0)
+    monkeypatch.setattr(page_text, "PAGES_PER_TREE", 7)
+    assert sorted(map(tuple, page_text.extract_main_text(frame).collect()), key=repr) == sent
+
+
+def test_formulas_and_a_papers_discussion_stay():
+    source = ("<article><p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> hold.</p>"
+              "<section class=discussion>We discuss.</section><table class=widget><tr><td>1<td>2</table><div class=comments>no</div></article>")
+    assert page_text.main_text(page_text.text_blocks(source), {}) == "Let x=2 hold. We discuss. 1 2"
+    assert page_text.main_text(page_text.text_blocks("<p>a</p><div class=discussion>no</div>"), {}) == "a"
+
+
 def test_one_word_of_a_name_does_not_remove_text():
     def text(source):
         return page_text.main_text(page_text.text_blocks(source), {})
