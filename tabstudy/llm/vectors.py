@@ -1,9 +1,9 @@
 """Near-duplicate vectors by comparing tiles in principal-component order.
 
 Unit vectors are rotated so that their leading coordinates carry most of every dot product.
-Tiles of vectors that are neighbours on the first coordinate are compared a few coordinates
-at a time: what the rest can still add is bounded by the norms of the remaining parts, and
-a pair, or a whole pair of tiles, is given up once the threshold is out of reach.
+Tiles of vectors that are neighbours on the first coordinate meet in one task, which compares
+them block by block and a few coordinates at a time: what the rest can still add is bounded by the norms of the remaining parts, and
+a pair, or a whole pair of blocks or tiles, is given up once the threshold is out of reach.
 """
 
 from __future__ import annotations
@@ -16,10 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabstudy.llm.components import connected_components, local_components
-from tabstudy.llm.ranks import non_null_key, ranked
+from tabstudy.llm.ranks import non_null_key
 from tabstudy.storage import checkpointed
 
-TILE_ROWS = 1024
+# A tile has at most this many vectors and about this many numbers. Every vector travels once
+# for each tile that its own tile is compared with, so larger tiles mean less to shuffle.
+TILE_ROWS = 16_384
+TILE_NUMBERS = 1 << 22
+# Vectors of either side that are compared at once within a task.
+BLOCK_ROWS = 1024
 # Rounding of rotated coordinates; pairs this near the threshold are decided on the vectors as given.
 SLACK = 1e-9
 
@@ -43,11 +48,18 @@ def principal_axes(vectors: DataFrame, column: str, width: int) -> np.ndarray:
     return np.linalg.eigh(total)[1][:, ::-1]
 
 
-def near_pairs(x: np.ndarray, y: np.ndarray, axes: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+class Rotated:
+    """Vectors as given, as unit vectors along the axes, and the norms of what follows each coordinate."""
+
+    def __init__(self, given: np.ndarray, axes: np.ndarray):
+        self.given = given
+        self.unit = given / np.linalg.norm(given, axis=1, keepdims=True) @ axes
+        self.rest = np.sqrt(np.cumsum(self.unit[:, ::-1] ** 2, axis=1))[:, ::-1]
+
+
+def near_pairs(x: Rotated, y: Rotated, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (i, j) of rows of ``x`` and ``y`` whose cosine is at least ``threshold``."""
-    unit_x, unit_y = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (x, y))
-    a, b = unit_x @ axes, unit_y @ axes
-    rest_a, rest_b = (np.sqrt(np.cumsum(v[:, ::-1] ** 2, axis=1))[:, ::-1] for v in (a, b))
+    a, b, rest_a, rest_b = x.unit, y.unit, x.rest, y.rest
     width, done, step = a.shape[1], 0, max(4, a.shape[1] // 8)
     partial = np.zeros((len(a), len(b)))
     left = right = None
@@ -71,7 +83,7 @@ def near_pairs(x: np.ndarray, y: np.ndarray, axes: np.ndarray, threshold: float)
         done, step = upto, step * 2
     close = np.nonzero(np.abs(partial - threshold) <= SLACK)[0] if len(left) else left
     if len(close):
-        i, j = x[left[close]], y[right[close]]
+        i, j = x.given[left[close]], y.given[right[close]]
         cosine = np.einsum("ij,ij->i", i, j) / (np.linalg.norm(i, axis=1) * np.linalg.norm(j, axis=1))
         kept = np.ones(len(left), bool)
         kept[close] = cosine >= threshold
@@ -79,6 +91,40 @@ def near_pairs(x: np.ndarray, y: np.ndarray, axes: np.ndarray, threshold: float)
     return left, right
 
 
+def tile_links(ids: np.ndarray, copies: np.ndarray, given: np.ndarray, cut: int, axes: np.ndarray,
+               threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """(links, smallest id reached) of each vector, from pairs of the first ``cut`` with the others.
+
+    If there are no others, the first are compared with each other. Of each block's pairs only
+    their number and one edge per vector are kept, so a tile full of near copies needs no more memory.
+    """
+    place = np.empty(len(ids), np.int64)
+    place[np.argsort(ids, kind="stable")] = np.arange(len(ids))
+    apart = math.sqrt(max(0.0, 2 - 2 * threshold)) + SLACK
+    sides = []
+    for rows in (np.arange(cut), np.arange(cut, len(ids))):
+        rows = rows[np.argsort(given[rows] @ axes[:, 0] / np.linalg.norm(given[rows], axis=1), kind="stable")]
+        blocks = [rows[at: at + BLOCK_ROWS] for at in range(0, len(rows), BLOCK_ROWS)]
+        sides.append([(block, Rotated(given[block], axes)) for block in blocks])
+    links, edges = np.zeros(len(ids)), []
+    for p, (left, x) in enumerate(sides[0]):
+        for q, (right, y) in enumerate(sides[1] or sides[0][p:]):
+            if max(y.unit[0, 0] - x.unit[-1, 0], x.unit[0, 0] - y.unit[-1, 0]) > apart:
+                continue
+            i, j = near_pairs(x, y, threshold)
+            if not sides[1] and q == 0:
+                i, j = i[i < j], j[i < j]
+            if len(i):
+                i, j = left[i], right[j]
+                links += np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
+                reached = local_components(len(ids), place[i], place[j])
+                moved = np.nonzero(reached != np.arange(len(ids)))[0]
+                edges.append((moved, reached[moved]))
+    if not edges:
+        return links, ids
+    return links, np.sort(ids)[local_components(len(ids), *(np.concatenate(ends) for ends in zip(*edges)))[place]]
+
+
 def near_vectors(vectors: DataFrame, threshold: float, id_col: str = "vec_id", vector_col: str = "embedding",
                  label_col: str = "label") -> DataFrame:
     """(id, n_links, component) for every row.
@@ -118,10 +164,10 @@ def _class_links(classes: DataFrame, width: int, threshold: float) -> DataFrame:
     axes = principal_axes(classes, "v", width)
     lead = F.aggregate(F.zip_with("v", F.array(*[F.lit(float(x)) for x in axes[:, 0]]), lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
-    placed = classes.withColumn("lead", lead / norm).withColumn(
-        "position", F.least(F.greatest((F.col("lead") + 1) / 2, F.lit(0.0)), F.lit(1 - 2.0**-53)))
-    tiled = checkpointed(ranked(placed, ["group"], "position", ["first"], "rank", "of").select(
-        "group", "first", "n", "v", "lead", F.floor(F.col("rank") / TILE_ROWS).alias("tile")))
+    # The global sort takes its bounds from a sample, so tasks stay even however the coordinates crowd.
+    rows = min(TILE_ROWS, max(BLOCK_ROWS, TILE_NUMBERS // width))
+    placed = classes.withColumn("lead", lead / norm).orderBy("group", "lead", "first").withColumn("at", F.monotonically_increasing_id())
+    tiled = checkpointed(placed.select("group", "first", "n", "v", "lead", (F.col("at") - F.col("at") % rows).alias("tile")))
     spans = tiled.groupBy("group", "tile").agg(F.min("lead").alias("low"), F.max("lead").alias("high"))
     apart = math.sqrt(max(0.0, 2 - 2 * threshold)) + SLACK
     other = spans.select("group", F.col("tile").alias("other"), F.col("low").alias("other_low"))
@@ -133,19 +179,8 @@ def _class_links(classes: DataFrame, width: int, threshold: float) -> DataFrame:
 
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["side", "first"])
-        cut = int((rows["side"] == 0).sum())
-        ids, n, v = rows["first"].to_numpy(), rows["n"].to_numpy(), np.stack(rows["v"].to_numpy())
-        inner = cut == len(rows)
-        i, j = near_pairs(v[:cut], v if inner else v[cut:], axes, threshold)
-        if inner:
-            i, j = i[i < j], j[i < j]
-        else:
-            j = j + cut
-        links = np.bincount(i, n[j], len(ids)) + np.bincount(j, n[i], len(ids))
-        order = np.argsort(ids, kind="stable")
-        place = np.empty_like(order)
-        place[order] = np.arange(len(ids))
-        to = ids[order[local_components(len(ids), place[i], place[j])[place]]]
+        ids = rows["first"].to_numpy()
+        links, to = tile_links(ids, rows["n"].to_numpy(), np.stack(rows["v"].to_numpy()), int((rows["side"] == 0).sum()), axes, threshold)
         kept = links > 0
         return pd.DataFrame({"first": ids[kept], "to": to[kept], "links": links[kept].astype(np.int64)})
 

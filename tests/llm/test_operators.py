@@ -221,8 +221,10 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs, tmp_path, name,
         at += n
 
 
-def test_near_vectors_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(vectors, "TILE_ROWS", 16)
+@pytest.mark.parametrize("tile, block", [(16, 16), (64, 8), (16_384, 1024)])
+def test_near_vectors_equal_brute_force(spark, monkeypatch, tile, block):
+    monkeypatch.setattr(vectors, "TILE_ROWS", tile)
+    monkeypatch.setattr(vectors, "BLOCK_ROWS", block)
     rng = np.random.default_rng(4)
     base = rng.normal(size=(12, 8))
     rows = [(i, (base[i % 12] + rng.normal(size=8) * 0.25).tolist(), i % 3) for i in range(150)]
