@@ -16,7 +16,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabstudy.storage import checkpointed
+
 PASSAGE_WORDS = 100
+# Passages that a model is fitted to, about 1 kB each in the memory of Spark's driver.
+FIT_PASSAGES = 100_000
 # Classes of UTF-8 bytes; pairs of neighbouring classes are counted. Other bytes are class 0.
 CLASSES = ("aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "0123456789", " \t", "\n\r", ".", ",;:",
            "!?", "|", "$%&#*@^~=+", "()[]{}<>", "'\"`", "-_/\\")
@@ -112,10 +116,13 @@ def fit_attention(bags: list[np.ndarray], labels: np.ndarray, weight: np.ndarray
     return model
 
 
-def fit_quality(sample: DataFrame) -> AttentionModel | None:
+def fit_quality(sample: DataFrame, most_passages: int = FIT_PASSAGES) -> AttentionModel | None:
     """Fit to a bounded sample (text, label, weight), or None without any labelled row.
 
-    All encoded passages of the sample reach Spark's driver, about 1 kB for each hundred words.
+    Documents are learned from whole. If the sample has more than ``most_passages`` passages,
+    each class gives documents in the order of a hash, as many as fit into half of them; they
+    then stand for those left out. At least one document of each class fits unless it is
+    longer than that by itself.
     """
     table = _class_table()
 
@@ -123,12 +130,29 @@ def fit_quality(sample: DataFrame) -> AttentionModel | None:
     def encoded(texts: pd.Series) -> pd.Series:
         return pd.Series([passages(t, table).tobytes() for t in texts])
 
-    rows = sample.select("label", "weight", encoded(F.encode("text", "UTF-8")).alias("bag")).collect()
+    held = checkpointed(sample.select("label", "weight", F.xxhash64("text").alias("code"), encoded(F.encode("text", "UTF-8")).alias("bag")))
+    sizes = held.select("label", "weight", "code", (F.length("bag") / (4 * WIDTH)).cast("long").alias("n")).toPandas()
+    rows = held
+    scale = {}
+    if sizes["n"].sum() > most_passages:
+        fitting: list[tuple[int, int]] = []
+        for label, of_class in sizes.groupby("label"):
+            room, taken = most_passages // 2, 0.0
+            for code, same in of_class.groupby("code"):  # equal texts go together
+                if same["n"].sum() <= room:
+                    room -= same["n"].sum()
+                    taken += same["weight"].sum()
+                    fitting.append((int(label), int(code)))
+            scale[label] = of_class["weight"].sum() / taken if taken else 1.0
+        chosen = sample.sparkSession.createDataFrame(fitting, "label int, code long")
+        rows = held.join(F.broadcast(chosen), ["label", "code"])
+    rows = rows.select("label", "weight", "bag").collect()
     if not rows:
         return None
     rows.sort(key=lambda r: (r["label"], r["bag"]))
     bags = [np.frombuffer(r["bag"], np.float32).reshape(-1, WIDTH) for r in rows]
-    return fit_attention(bags, np.array([r["label"] for r in rows], float), np.array([r["weight"] for r in rows], float))
+    weight = np.array([r["weight"] * scale.get(r["label"], 1.0) for r in rows], float)
+    return fit_attention(bags, np.array([r["label"] for r in rows], float), weight)
 
 
 def quality(model: AttentionModel | None, text: str) -> Column:

@@ -353,6 +353,16 @@ def test_quality_learns_from_every_passage(spark, monkeypatch):
     assert learned == [1, 200]
 
 
+def test_quality_learns_from_whole_documents_within_its_budget(spark, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(quality, "fit_attention", lambda bags, labels, weight: fitted.append((bags, labels, weight)))
+    rows = [(f"w{i} " * 250, i % 2, 2.0) for i in range(20)] + [("long " * 5_000, 1, 2.0)]
+    quality.fit_quality(spark.createDataFrame(rows, "text string, label int, weight double"), most_passages=30)
+    bags, known, weight = fitted[0]
+    assert [len(b) for b in bags] == [3] * 10 and sorted(known) == [0] * 5 + [1] * 5
+    assert weight[known == 0].sum() == pytest.approx(20) and weight[known == 1].sum() == pytest.approx(22)
+
+
 def test_preferences_share_the_longest_prefix(spark):
     # Made-up chat turns.
     schema = "pair_id long, turn long, role string, text string, extra int"
