@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from tabstudy.operators import metrics, models, splitting, tuning
@@ -153,3 +154,18 @@ def test_forest_queries_obey_their_laws(spark, tiny_dir, monkeypatch):
         assert rows == test.count() and by[model, "weighted_recall"] == pytest.approx(by[model, "accuracy"])
         assert by[model, "accuracy"] == pytest.approx((by[model, "tn"] + by[model, "tp"]) / rows)
     assert len([m for m, metric in by if metric == "rmse"]) == 1
+
+
+def test_a_forest_uses_all_rows_and_splits_large_nodes_alike(spark):
+    """Nodes split from summed counts and nodes grown in one task give one and the same forest."""
+    from tabstudy.operators.forest import ForestClassifier
+
+    rows = spark.range(4000).select(
+        F.xxhash64("id").alias("draw"), F.expr("CAST(id % 7 < 3 OR id % 1900 < 500 AS INT)").alias("label"),
+        array_to_vector(F.array(*[F.expr(e).cast("double") for e in ("id % 7", "id % 1900", "id % 11", "hash(id)")])).alias("x"))
+    forests = [ForestClassifier("label", "x", 6, 5, 500, 1, node_rows=n).fit(rows.repartition(parts)) for n, parts in ((300, 3), (10**6, 5))]
+    found = [m.transform(rows).select("draw", F.get(vector_to_array("probability"), 1).alias("p")) for m in forests]
+    assert found[0].exceptAll(found[1]).count() == 0
+    assert np.allclose(*[m.featureImportances.toArray() for m in forests])
+    assert 0.9 * 6 * 4000 < sum(t.zeros[0] + t.ones[0] for t in forests[1].trees) < 1.1 * 6 * 4000
+    assert forests[1].transform(rows).where("prediction = label").count() > 3800
