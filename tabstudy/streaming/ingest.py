@@ -24,8 +24,13 @@ from tabstudy.streaming.sinks import BATCH_COLUMN, committed_rows, run_until_cau
 FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary, file_name string"
 
 
-def export_file_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1,
+def export_file_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1000,
                        glob: str = "*") -> DataFrame:
+    """New files under ``landing_dir``, each taken once.
+
+    A micro-batch takes every file that has landed by then, up to ``files_per_trigger``: its fixed
+    cost is many times that of reading one file, and its files are read in parallel.
+    """
     return (spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
             .option("maxFilesPerTrigger", files_per_trigger).option("pathGlobFilter", glob)
             .load(landing_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tabstudy.operators import cleaning, profiling
 from tabstudy.plans import model_jobs, streaming_jobs
 from tabstudy.plans.clan import CLAN_SPEC
-from tabstudy.streaming import aggregates, sinks
+from tabstudy.streaming import aggregates, ingest, sinks
 from tabstudy.streaming import cleaning as stream_cleaning
 from tabstudy.streaming.sinks import table_stream
 from tests.conftest import assert_same_as_sql
@@ -139,3 +139,19 @@ def test_observations_are_kept_once(spark, small_dir, tmp_path):
     for _ in range(2):  # the whole table is delivered twice, in two calls
         df.repartition(2).write.mode("append").parquet(f"{tmp_path}/clan_snapshots.parquet")
         assert_same_as_sql(streaming_jobs.streaming_first_observations(spark, str(tmp_path)), small_dir, streaming_jobs.FIRST_OBSERVATIONS_SQL)
+
+
+def test_export_files_that_landed_together_share_a_micro_batch(spark):
+    """The number of micro-batches follows the arrivals, not the files; each file keeps its own header."""
+    base = f"{spark.conf.get('spark.checkpoint.dir', None) or spark.sparkContext.getCheckpointDir()}/stream-test/{uuid.uuid4().hex}"
+    texts = {f"f{i}.csv": ["a,b", f"{i},x", "9"] if i % 2 else ["b,a", f"x,{i}"] for i in range(6)}  # made up for the test
+    for wave in (range(4), range(4, 6)):
+        lines = [(f"f{i}.csv", n, line) for i in wave for n, line in enumerate(texts[f"f{i}.csv"])]
+        (spark.createDataFrame(lines, "file_name string, n int, line string").repartition("file_name")
+         .sortWithinPartitions("file_name", "n").drop("n").write.mode("append").partitionBy("file_name").text(f"{base}/landing"))
+        ingest.ingest_stream(ingest.export_file_stream(spark, f"{base}/landing", glob="*.txt"), {"a": "int", "b": "string"},
+                             f"{base}/accepted", f"{base}/quarantine", f"{base}/checkpoint")
+    assert spark.read.parquet(f"{base}/accepted/_commits/*").count() == 2
+    assert sorted(map(tuple, ingest.ingested(spark, f"{base}/accepted").collect())) == [(f"f{i}.csv", i, "x") for i in range(6)]
+    short = ingest.ingested(spark, f"{base}/quarantine").collect()
+    assert sorted((r.file_name, r.line_no, r.record) for r in short) == [(f"f{i}.csv", 3, "9") for i in (1, 3, 5)]
