@@ -241,6 +241,8 @@ class ForestClassifier(Estimator):
     def __init__(self, label: str, features: str, trees: int, depth: int, max_bins: int, seed: int,
                  draw_col: str = "draw", node_rows: int = NODE_ROWS):
         super().__init__()
+        if max_bins > 65536:
+            raise ValueError("a forest takes at most 65,536 bins per feature")
         self.label, self.features, self.draw_col = label, features, draw_col
         self.trees, self.depth, self.max_bins, self.seed, self.node_rows = trees, depth, max_bins, seed, node_rows
 
