@@ -169,3 +169,37 @@ def test_a_forest_uses_all_rows_and_splits_large_nodes_alike(spark):
     assert np.allclose(*[m.featureImportances.toArray() for m in forests])
     assert 0.9 * 6 * 4000 < sum(t.zeros[0] + t.ones[0] for t in forests[1].trees) < 1.1 * 6 * 4000
     assert forests[1].transform(rows).where("prediction = label").count() > 3800
+
+
+def test_thresholds_are_the_same_however_many_values_there_are(spark, monkeypatch):
+    """Few values are ranked in one place, in few jobs; many are ranked by Spark."""
+    from tabstudy.operators import forest
+
+    rows = spark.range(5000).select(F.array(F.pmod(F.xxhash64("id"), F.lit(900)) / 7.0, F.col("id") % 30 * 1.0).alias("x"))
+    spark.sparkContext.setJobGroup("thresholds", "few values")
+    n, few = forest.candidate_thresholds(rows, 100)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("thresholds"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    monkeypatch.setattr(forest, "HELD_VALUES", 10)
+    again, many = forest.candidate_thresholds(rows, 100)
+    assert n == again == 5000 and [len(t) for t in few] == [99, 29]
+    assert all(np.array_equal(a, b) for a, b in zip(few, many))
+    assert jobs <= 5
+
+
+def test_nodes_split_from_counts_and_from_sorted_rows_give_one_tree(monkeypatch):
+    from tabstudy.operators import forest
+
+    draw = forest.mixed(np.arange(6000, dtype=np.uint64))
+    bins = np.stack([(draw >> np.uint64(8 * i)) % np.uint64(size) for i, size in enumerate((700, 40, 3, 2, 300))]).astype(np.uint16)
+    held = ((bins[0] > 350) ^ (bins[1] > 25)).astype(np.uint8) << 4 | 1 + (draw % np.uint64(3)).astype(np.uint8)
+
+    def nodes(tree, node=0):
+        own = tuple(int(getattr(tree, name)[node]) for name in ("feature", "bin", "zeros", "ones"))
+        return own if own[0] < 0 else (own, nodes(tree, tree.left[node]), nodes(tree, tree.left[node] + 1))
+
+    found = []
+    for most in (0, 800, 10**6):
+        monkeypatch.setattr(forest, "LEVEL_ROWS", most)
+        found.append(nodes(forest.grow(bins, held, np.uint64(5), 7, 3)))
+    assert found[0] == found[1] == found[2] and len(found[0]) == 3
