@@ -171,6 +171,19 @@ def test_a_forest_uses_all_rows_and_splits_large_nodes_alike(spark):
     assert forests[1].transform(rows).where("prediction = label").count() > 3800
 
 
+def test_few_rows_are_not_dealt_out_tree_by_tree(spark, monkeypatch):
+    """Rows that fit one task go to each task once; a forest takes them as vectors or as arrays."""
+    from tabstudy.operators import forest
+
+    rows = spark.range(3000).select(F.xxhash64("id").alias("draw"), (F.col("id") % 5 < 2).cast("int").alias("label"),
+                                    F.array(*[F.expr(e).cast("double") for e in ("id % 5", "id % 700", "hash(id)")]).alias("x"))
+    dealt = forest.ForestClassifier("label", "x", 7, 4, 300, 1, node_rows=2999).fit(rows)
+    monkeypatch.setattr(forest, "dealt_rows", None)
+    whole = [forest.ForestClassifier("label", "x", 7, 4, 300, 1).fit(r) for r in (rows, rows.withColumn("x", array_to_vector("x")))]
+    found = [m.transform(rows).select("draw", F.get(vector_to_array("probability"), 1).alias("p")) for m in (dealt, *whole)]
+    assert found[0].exceptAll(found[1]).count() == found[1].exceptAll(found[2]).count() == 0
+
+
 def test_thresholds_are_the_same_however_many_values_there_are(spark, monkeypatch):
     """Few values are ranked in one place, in few jobs; many are ranked by Spark."""
     from tabstudy.operators import forest
