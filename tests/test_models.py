@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 
 import numpy as np
@@ -184,6 +185,14 @@ def test_few_rows_are_not_dealt_out_tree_by_tree(spark, monkeypatch):
     assert found[0].exceptAll(found[1]).count() == found[1].exceptAll(found[2]).count() == 0
 
 
+def test_cleaning_stays_short_enough_to_be_compiled(spark, tiny_dir, capsys):
+    """The JVM interprets a method of 8,000 bytes or more, which makes every pass many times slower."""
+    train, _ = model_jobs.split_cleaned(spark, tiny_dir)
+    train.explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 7000
+
+
 def test_thresholds_are_the_same_however_many_values_there_are(spark, monkeypatch):
     """Few values are ranked in one place, in few jobs; many are ranked by Spark."""
     from tabstudy.operators import forest
