@@ -199,26 +199,24 @@ def parse_export(records: DataFrame, keep: list[str] | None = None, options: dic
     ), all_names
 
 
+def type_tests(rows: DataFrame, names: list[str]) -> DataFrame:
+    """(position, int, double, boolean): whether all values of a column read as that type.
+
+    Values are tested one by one, not in an aggregate per column: its code would be too long for the JVM to compile.
+    """
+    c = F.col("value")
+    values = rows.select(F.posexplode(F.array(*[F.col(f"`{n}`") for n in names])).alias("position", "value"))
+    return values.groupBy("position").agg(
+        F.bool_and(c.isNull() | (c.rlike(INT_TEXT) & c.try_cast("int").isNotNull())).alias("int"),
+        F.bool_and(c.isNull() | c.rlike(DECIMAL_TEXT)).alias("double"),
+        F.bool_and(c.isNull() | F.lower(c).isin("true", "false")).alias("boolean"))
+
+
 def infer_types(rows: DataFrame, names: list[str]) -> dict[str, str]:
-    """int, double, boolean or string per column, from one aggregate over all records."""
-    aggs = []
-    for i, n in enumerate(names):
-        c = F.col(f"`{n}`")
-        aggs.append(F.bool_and(c.isNull() | (c.rlike(INT_TEXT) & c.try_cast("int").isNotNull())).alias(f"i{i}"))
-        aggs.append(F.bool_and(c.isNull() | c.rlike(DECIMAL_TEXT)).alias(f"d{i}"))
-        aggs.append(F.bool_and(c.isNull() | F.lower(c).isin("true", "false")).alias(f"b{i}"))
-    row = rows.agg(*aggs).first()
-    types = {}
-    for i, n in enumerate(names):
-        if row[f"i{i}"] is not False:
-            types[n] = "int"
-        elif row[f"d{i}"] is not False:
-            types[n] = "double"
-        elif row[f"b{i}"] is not False:
-            types[n] = "boolean"
-        else:
-            types[n] = "string"
-    return types
+    """int, double, boolean or string per column, from one pass over all records."""
+    found = {r["position"]: r for r in type_tests(rows, names).collect()} if names else {}
+    return {n: next((kind for kind in ("int", "double", "boolean") if i not in found or found[i][kind]), "string")
+            for i, n in enumerate(names)}
 
 
 SPARK_TYPES = {"int": T.IntegerType(), "double": T.DoubleType(), "boolean": T.BooleanType(), "string": T.StringType()}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from collections import Counter
 
 import duckdb
@@ -199,3 +200,17 @@ def test_a_line_break_makes_a_number_text(spark):
     rows, names = csv_lines.parse_export(csv_lines.assemble_records(df), keep=["file_name", "line_no"])
     assert csv_lines.infer_types(rows, names) == {"a": "string", "b": "string", "c": "int"}
     assert [(r.a, r.b, r.c) for r in rows.collect()] == [("42\n", "1.5\n", "7")]
+
+
+def test_type_inference_is_compiled_however_many_columns_there_are(spark, capsys):
+    """The JVM interprets a method of 8,000 bytes or more, which makes the pass many times slower."""
+    names = [f"c{i}" for i in range(60)]
+    rows = spark.createDataFrame([["7", "1.5", "True", "x", None, "99999999999"] * 10, ["-7", "2", "false", "1", None, "1"] * 10],
+                                 ", ".join(f"{n} string" for n in names))
+    assert list(csv_lines.infer_types(rows, names).values()) == ["int", "double", "boolean", "string", "int", "double"] * 10
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan has no code before it runs
+    try:
+        csv_lines.type_tests(rows, names).explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert max(int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)) < 8000
