@@ -33,12 +33,14 @@ from pyspark.sql.types import ArrayType
 # Functions of this module travel to the executors whole, so it need not be installed there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A node with more drawn rows is split from summed histograms; a smaller one fits one task.
-NODE_ROWS = 2_000_000
+# A node with more drawn rows is split from summed histograms; a smaller one fits one task, in under 1 GB of memory.
+NODE_ROWS = 6_000_000
 # A smaller one is split by counting its rows per bin, and from here on by sorting them, which then fit a core's cache.
 LEVEL_ROWS = 65_536
 # Rows a task holds at once while it counts classes, and while it counts values or deals rows out to the nodes.
 COUNTED_ROWS, DEALT_ROWS = 1_000_000, 100_000
+# Of these it counts so many at a time, which a core's cache can hold.
+CACHED_ROWS = 60_000
 VALUE_SLICES = 4096
 # Up to so many different values, over all features, are ranked in one place.
 HELD_VALUES = 1_000_000
@@ -386,7 +388,7 @@ class ForestClassifier(Estimator):
             shares = min(self.trees, blocks.sparkSession.sparkContext.defaultParallelism)
             copies = blocks.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
             grown = copies.repartitionById(shares, "share").mapInArrow(
-                share_grower(roots, shares, thresholds, self.depth, per_node, bagged), GROWN)
+                share_grower(roots, shares, n, thresholds, self.depth, per_node, bagged), GROWN)
             for r in grown.collect():
                 trees[r["tree"]].graft(r["node"], r)
             return [tree.merged() for tree in trees]
@@ -457,13 +459,19 @@ def from_planes(data: bytes, width: int, wide: list[int]) -> np.ndarray:
 def node_counts(trees, roots, options, thresholds, bagged):
     """Drawn rows per bin and class of the features on which the large nodes may split."""
     def run(batches):
-        for bins, label, draw in held_blocks(batches, thresholds, COUNTED_ROWS):
+        for held in held_blocks(batches, thresholds, COUNTED_ROWS):
+            parts = [[np.ascontiguousarray(column[..., at:at + CACHED_ROWS]) for column in held]
+                     for at in range(0, len(held[1]), CACHED_ROWS)]
             for t in sorted({t for t, _ in options}):
-                nodes = [node for tree, node in options if tree == t]
-                for node, rows, weight in node_rows(bins, draw, trees[t], roots[t], bagged, nodes):
-                    for f in options[t, node]:
-                        counts = class_counts(bins[f].take(rows), label[rows], weight, len(thresholds[f]) + 1)
-                        yield row_batch(tree=t, node=node, feature=f, counts=counts.tobytes())
+                nodes, sums = [node for tree, node in options if tree == t], {}
+                for bins, label, draw in parts:
+                    for node, rows, weight in node_rows(bins, draw, trees[t], roots[t], bagged, nodes):
+                        own = label.take(rows)
+                        for f in options[t, node]:
+                            counts = class_counts(bins[f].take(rows), own, weight, len(thresholds[f]) + 1)
+                            sums[node, f] = sums.get((node, f), 0) + counts
+                for (node, f), counts in sums.items():
+                    yield row_batch(tree=t, node=node, feature=f, counts=counts.tobytes())
     return run
 
 
@@ -502,17 +510,23 @@ def node_grower(width: int, wide: list[int], per_node: int):
     return run
 
 
-def share_grower(roots, shares: int, thresholds, depth: int, per_node: int, bagged: bool):
-    """Every tree of a share, from all rows."""
+def share_grower(roots, shares: int, n: int, thresholds, depth: int, per_node: int, bagged: bool):
+    """Every tree of a share, from all ``n`` rows."""
     kinds = [pa.list_(pa.int32())] * 3 + [pa.list_(pa.int64())] * 2
 
     def run(batches):
-        held: dict[int, list] = {}
+        held, filled = {}, {}
         for batch in batches:
-            for r in batch.to_pylist():
-                held.setdefault(r["share"], []).append(block(r, thresholds))
+            for i in range(batch.num_rows):  # one by one into their place, so that they are never held twice
+                r = batch.slice(i, 1).to_pylist()[0]
+                share, begin = r["share"], filled.get(r["share"], 0)
+                if share not in held:
+                    held[share] = np.empty((len(thresholds), n), np.uint16), np.empty(n, np.uint8), np.empty(n, np.uint64)
+                filled[share] = begin + r["rows"]
+                for whole, part in zip(held[share], block(r, thresholds)):
+                    whole[..., begin:filled[share]] = part
         for share in sorted(held):
-            bins, label, draw = joined(held.pop(share))
+            bins, label, draw = held.pop(share)
             for t in range(share, len(roots), shares):
                 weight = drawn(draw, roots[t], bagged)
                 rows = np.flatnonzero(weight)

@@ -185,6 +185,33 @@ def test_few_rows_are_not_dealt_out_tree_by_tree(spark, monkeypatch):
     assert found[0].exceptAll(found[1]).count() == found[1].exceptAll(found[2]).count() == 0
 
 
+def test_millions_of_rows_are_not_dealt_out_tree_by_tree(spark, monkeypatch):
+    from tabstudy.operators import forest
+
+    monkeypatch.setattr(forest, "dealt_rows", None)
+    n = 2_100_000
+    rows = spark.range(n).select(F.xxhash64("id").alias("draw"), (F.col("id") % 5 < 2).cast("int").alias("label"),
+                                 F.array(*[F.expr(e).cast("double") for e in ("id % 5", "id % 70")]).alias("x"))
+    model = forest.ForestClassifier("label", "x", 2, 2, 100, 1).fit(rows)
+    assert all(0.99 * n < tree.zeros[0] + tree.ones[0] < 1.01 * n for tree in model.trees)
+    assert model.transform(rows.limit(1000)).where("prediction = label").count() == 1000
+
+
+def test_large_nodes_are_counted_alike_in_parts(monkeypatch):
+    """Whatever the parts, each split of a large node gets one array of counts from a task."""
+    from tabstudy.operators import forest
+
+    draw = forest.mixed(np.arange(1000, dtype=np.uint64))
+    held = np.stack([draw % np.uint64(300), draw % np.uint64(7)]).astype(np.uint16), (draw & np.uint64(1)).astype(np.uint8), draw
+    monkeypatch.setattr(forest, "held_blocks", lambda *_: [held])
+    found = []
+    for part in (64, 1000):
+        monkeypatch.setattr(forest, "CACHED_ROWS", part)
+        count = forest.node_counts([forest.Tree()], forest.root_paths(1, 1), {(0, 0): [0, 1]}, [np.arange(299), np.arange(6)], True)
+        found.append([batch.to_pylist() for batch in count(iter(()))])
+    assert found[0] == found[1] and len(found[0]) == 2
+
+
 def test_cleaning_stays_short_enough_to_be_compiled(spark, tiny_dir, capsys):
     """The JVM interprets a method of 8,000 bytes or more, which makes every pass many times slower."""
     train, _ = model_jobs.split_cleaned(spark, tiny_dir)
